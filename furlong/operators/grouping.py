@@ -74,13 +74,6 @@ def split_hot(df: DataFrame, hot: HotGroups) -> tuple[DataFrame, DataFrame | Non
             df.join(keys_df, hot.keys, "left_semi"))
 
 
-def _hot_extremes(df: DataFrame, keys: list[str], value: str,
-                  lo: str, hi: str) -> DataFrame:
-    stats = df.groupBy(*keys).agg(F.min(value).alias(lo), F.max(value).alias(hi))
-    # One row per hot group: bounded by the hot-group list.
-    return df.join(F.broadcast(stats), keys)
-
-
 def _hot_row_number(df: DataFrame, keys: list[str], order: list[Column],
                     out: str) -> DataFrame:
     parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
@@ -99,19 +92,27 @@ def _hot_row_number(df: DataFrame, keys: list[str], order: list[Column],
             .drop("_slice", "_local", "_offset"))
 
 
-def with_extremes(df: DataFrame, keys: Sequence[str], value: str, lo: str, hi: str,
-                  hot: HotGroups | None = None) -> DataFrame:
-    """Add the group minimum and maximum of ``value`` to every row."""
+def with_group_stats(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column],
+                     hot: HotGroups | None = None) -> DataFrame:
+    """Add group aggregates (such as ``F.min(c)`` or ``F.count(F.lit(1))``) to every row."""
     keys = list(keys)
     hot = hot if hot is not None else find_hot_groups(df, keys)
     normal, hot_rows = split_hot(df, hot)
     w = Window.partitionBy(*keys)
-    out = normal.withColumns({lo: F.min(value).over(w), hi: F.max(value).over(w)})
+    out = normal.withColumns({name: agg.over(w) for name, agg in aggs.items()})
     if hot_rows is not None:
-        out = out.unionByName(_hot_extremes(hot_rows, keys, value, lo, hi))
+        stats = hot_rows.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()])
+        # One row per hot group: bounded by the hot-group list.
+        out = out.unionByName(hot_rows.join(F.broadcast(stats), keys))
     return out
 
 
+def with_extremes(df: DataFrame, keys: Sequence[str], value: str, lo: str, hi: str,
+                  hot: HotGroups | None = None) -> DataFrame:
+    """Add the group minimum and maximum of ``value`` to every row."""
+    return with_group_stats(df, keys, {lo: F.min(value), hi: F.max(value)}, hot)
+
+
 def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     out: str, hot: HotGroups | None = None) -> DataFrame:
     """Number each group's rows 1..n in ``order`` (which must be a total order)."""
