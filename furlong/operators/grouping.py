@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from furlong.session import checkpoint_root
+
 HOT_ROWS_CONF = "furlong.hotGroupRows"
 DEFAULT_HOT_ROWS = 2_000_000
 # More hot groups than this is refused rather than broadcast: it would take
@@ -75,20 +77,25 @@ def split_hot(df: DataFrame, hot: HotGroups) -> tuple[DataFrame, DataFrame | Non
 
 
 def _hot_row_number(df: DataFrame, keys: list[str], order: list[Column],
-                    out: str) -> DataFrame:
-    parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (df.repartitionByRange(int(parts), *[F.col(k) for k in keys], *order)
+                    out: str, out_type: str = "int") -> DataFrame:
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *[F.col(k) for k in keys], *order)
               .withColumn("_slice", F.spark_partition_id()))
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
-    sizes = ranged.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # Range bounds come from a sample, so a recomputed range shuffle may cut
+    # the slices elsewhere. Writing the numbered slices once to the shared
+    # checkpoint folder fixes them for both uses below and for lost executors.
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint(eager=True)
+    sizes = local.groupBy(*keys, "_slice").agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     # One row per (hot group, slice): bounded by hot groups x partitions.
     offsets = sizes.select(*keys, "_slice",
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     return (local.join(F.broadcast(offsets), [*keys, "_slice"])
-            .withColumn(out, (F.col("_local") + F.col("_offset")).cast("int"))
+            .withColumn(out, (F.col("_local") + F.col("_offset")).cast(out_type))
             .drop("_slice", "_local", "_offset"))
 
 
@@ -139,4 +146,4 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out: str) -> DataF
     its slice and the slice sizes (one row per task) are summed and broadcast.
     """
     keyed = df.withColumn("_all", F.lit(0))
-    return _hot_row_number(keyed, ["_all"], list(order), out).drop("_all")
+    return _hot_row_number(keyed, ["_all"], list(order), out, "long").drop("_all")
