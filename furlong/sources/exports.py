@@ -35,8 +35,15 @@ def export_csv(ranked: DataFrame, folder: str, now: dt.datetime | None = None) -
     return path
 
 
+# Reading: an unquoted empty field is NULL and a quoted one ("") the empty
+# string. The reader only tells them apart when its NULL marker is text that
+# never occurs, so it gets a control character as marker.
+CSV_READ_NULL = "\u0000"
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return (spark.read.options(**CSV_OPTIONS).option("nullValue", CSV_READ_NULL)
+            .schema(schema).csv(path))
 
 
 def race_records(ranked: DataFrame, fields: list[str]) -> DataFrame:
