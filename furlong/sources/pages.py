@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from furlong.session import ship_package
+
 MIN_CELLS = 4
 VOID_TAGS = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                        "meta", "param", "source", "track", "wbr"])
@@ -136,6 +138,7 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     """Runner rows (``status = 'row'``) and one status line per page."""
     if "http_status" not in pages.columns:
         pages = pages.withColumn("http_status", F.lit(None).cast("int"))
+    ship_package(pages.sparkSession)
     return pages.select("page_id", "http_status", "html").mapInPandas(_extract_batches,
                                                                       EXTRACTED_SCHEMA)
 
