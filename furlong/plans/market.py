@@ -162,3 +162,5 @@ SELECT race_id, batch_id, runner_id, market_score,
        CAST(row_number() OVER (PARTITION BY race_id, batch_id ORDER BY market_score DESC, runner_id)
             AS INTEGER) AS race_rank
 FROM ({_market_sql(C.runners_sql('card_history'), 'race_id, batch_id')}) AS m"""
+STREAM_MARKET_RANKING_SQL = f"""
+SELECT race_id, runner_id, name, odds, market_score, score_final, race_rank FROM ({_RANKED}) AS k"""
