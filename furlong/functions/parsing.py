@@ -41,9 +41,9 @@ def trim_ws(c: Column) -> Column:
 
 def odds_numeric(odds: Column) -> Column:
     """Decimal odds: NULL for missing or ``nan``, 999 for unreadable text."""
-    trimmed = trim_ws(odds)
+    # "nan" holds no comma, so testing it after the comma swap is the same test.
     cleaned = trim_ws(F.replace(odds, F.lit(","), F.lit(".")))
-    return (F.when(odds.isNull() | (F.lower(trimmed) == "nan"), F.lit(None).cast("double"))
+    return (F.when(odds.isNull() | (F.lower(cleaned) == "nan"), F.lit(None).cast("double"))
             .when(cleaned.rlike(NUMBER_PATTERN), cleaned.try_cast("double"))
             .otherwise(F.lit(ODDS_DEFAULT)))
 

@@ -17,12 +17,14 @@ from furlong.schema import FEATURES
 def distinct_rows(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """Drop exact duplicate rows.
 
-    When the table declares a row key (rows equal in it are copies), the
-    de-duplication shuffles only on that key; otherwise on every column.
-    Copies are merged map-side first, so a row copied many times costs one
-    row in the shuffle.
+    ``key`` documents the table's row key (rows equal in it are copies). The
+    de-duplication still groups on every column: grouping keys stay in
+    Spark's hash aggregate, whereas keeping text columns with ``first()``
+    falls back to a sort-based aggregate that is about twice as slow. Copies
+    merge map-side first, so a row copied many times costs one row in the
+    shuffle.
     """
-    return df.dropDuplicates(key) if key else df.dropDuplicates()
+    return df.distinct()
 
 
 def with_odds(df: DataFrame) -> DataFrame:

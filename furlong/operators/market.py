@@ -74,10 +74,14 @@ def attach_scores(runners: DataFrame, scores: DataFrame, score: str, out: str,
 
 
 def market_ranking(runners: DataFrame, keys: Sequence[str] = ("race_id",),
-                   tie: Sequence[str] = ("runner_id",)) -> DataFrame:
-    """Rank by the market alone: model scores 0, model weight 0."""
+                   tie: Sequence[str] = ("runner_id",), hot: HotGroups | None = None) -> DataFrame:
+    """Rank by the market alone: model scores 0, model weight 0.
+
+    ``hot`` may be found on the raw cards (a superset is fine), which saves
+    a pass over the de-duplicated runners.
+    """
     keys = list(keys)
-    hot = find_hot_groups(runners, keys)
+    hot = hot if hot is not None else find_hot_groups(runners, keys)
     df = market_score(runners, keys, hot)
     df = df.withColumns({"ml_score": F.lit(0.0), "dl_score": F.lit(0.0)})
     df = blend_scores(df, 0.0)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from furlong.operators import cards as C
 from furlong.operators import market as M
-from furlong.operators.grouping import find_hot_groups, with_row_number
+from furlong.operators.grouping import find_hot_groups
 from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY, NEW_CARD_ROW_KEY
 from furlong.sources.tables import read_table
 
@@ -22,13 +22,18 @@ def new_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.prepare_runners(read_table(spark, tables_dir, "race_cards"), NEW_CARD_ROW_KEY)
 
 
+def new_hot_races(spark: SparkSession, tables_dir: str):
+    """Oversized new races, counted on the raw table (one scan, combined map-side)."""
+    return find_hot_groups(read_table(spark, tables_dir, "race_cards"), ["race_id"])
+
+
 def favourite_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = C.favourite_score(new_runners(spark, tables_dir))
     return r.select("race_id", "runner_id", "odds_numeric", "fav_score")
 
 
 def market_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = M.market_score(new_runners(spark, tables_dir))
+    r = M.market_score(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
     return r.select("race_id", "runner_id", "fav_score", "market_score")
 
 
@@ -38,7 +43,7 @@ RANKED_COLUMNS = ["race_id", "runner_id", "name", "draw", "odds", "weight", "odd
 
 def ranked_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid runner of the new cards with market score and rank, all columns."""
-    return M.market_ranking(new_runners(spark, tables_dir))
+    return M.market_ranking(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
 
 
 def market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blend_scores(spark: SparkSession, tables_dir: str, ml_weight: float = 0.6) -> DataFrame:
     """Blend with stand-in model scores derived from the form counts."""
-    r = M.market_score(new_runners(spark, tables_dir))
+    r = M.market_score(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
     r = r.withColumns({"ml_score": F.col("recent_top3") / F.lit(10.0),
                        "dl_score": F.col("recent_wins") / F.lit(10.0)})
     r = M.blend_scores(r, ml_weight)
@@ -57,7 +62,7 @@ def blend_scores(spark: SparkSession, tables_dir: str, ml_weight: float = 0.6) -
 def normalize_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both constant-group rules on a stand-in prediction (the form score)."""
     r = new_runners(spark, tables_dir).withColumn("prediction", F.col("recent_weighted"))
-    hot = find_hot_groups(r, ["race_id"])
+    hot = new_hot_races(spark, tables_dir)
     r = M.normalize_scores(r, "prediction", "score_keep", "keep", hot=hot)
     r = M.normalize_scores(r, "prediction", "score_zero", "zero", hot=hot)
     return r.select("race_id", "runner_id", "prediction", "score_keep", "score_zero")
@@ -101,8 +106,9 @@ def preview_cards(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
 
 def history_market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market ranking of every card ever uploaded, oversized cards included."""
-    runners = C.prepare_runners(read_table(spark, tables_dir, "card_history"), HISTORY_ROW_KEY)
-    ranked = M.market_ranking(runners, HISTORY_CARD)
+    raw = read_table(spark, tables_dir, "card_history")
+    runners = C.prepare_runners(raw, HISTORY_ROW_KEY)
+    ranked = M.market_ranking(runners, HISTORY_CARD, hot=find_hot_groups(raw, HISTORY_CARD))
     return ranked.select("race_id", "batch_id", "runner_id", "market_score", "race_rank")
 
 

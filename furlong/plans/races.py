@@ -9,7 +9,7 @@ from furlong.functions import parsing as P
 from furlong.operators import cards as C
 from furlong.operators import race_stats as RS
 from furlong.operators import market as M
-from furlong.plans.market import new_runners
+from furlong.plans.market import new_hot_races, new_runners
 from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY
 from furlong.sources.tables import read_table
 
@@ -54,7 +54,8 @@ def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def odds_histogram(spark: SparkSession, tables_dir: str, bins: int = 8) -> DataFrame:
-    return RS.odds_histogram(new_runners(spark, tables_dir), bins)
+    return RS.odds_histogram(new_runners(spark, tables_dir), bins,
+                             hot=new_hot_races(spark, tables_dir))
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     races = read_table(spark, tables_dir, "races")
     types = RS.detect_race_type(runners, races)
     counts = RS.market_summary(runners).drop("n_runners")
-    ranked = M.market_ranking(runners).filter(F.col("race_rank") <= 3)
+    ranked = M.market_ranking(runners, hot=new_hot_races(spark, tables_dir))
+    ranked = ranked.filter(F.col("race_rank") <= 3)
     top = ranked.groupBy("race_id").agg(*[
         F.max(F.when(F.col("race_rank") == i, F.col("name"))).alias(f"top_{i}") for i in (1, 2, 3)])
     return (types.join(counts, "race_id")

@@ -35,7 +35,7 @@ from furlong.operators import cards as C
 from furlong.operators import labels as L
 from furlong.operators import market as M
 from furlong.operators.grouping import find_hot_groups, global_row_number
-from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY, NEW_CARD_ROW_KEY
+from furlong.schema import HISTORY_ROW_KEY, NEW_CARD_ROW_KEY
 from furlong.session import checkpoint_root, run_folder
 from furlong.sources import history as H
 from furlong.sources import pages as PG
@@ -214,8 +214,10 @@ def _append_per_source(spark: SparkSession, cards: DataFrame, source: str, base:
 
 def _score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, order: str,
                          base: DataFrame, state: ScoringState) -> DataFrame:
-    if not cards.limit(1).count():
-        return None
+    if cards.isEmpty():
+        empty = C.valid(C.with_features(cards))
+        return (empty.withColumns({c: F.lit(None).cast("double") for c in SCORED_COLUMNS[:-1]})
+                .withColumn("race_rank", F.lit(None).cast("int")))
     last = _append_per_source(spark, cards, source, base, state)
     history = H.read_history(spark, base, state.batches)
     models = train_models(spark, history, state, last)

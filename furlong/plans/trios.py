@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from furlong.operators import cards as C
 from furlong.operators import trios as TR
-from furlong.plans.market import new_runners
+from furlong.operators.grouping import find_hot_groups
+from furlong.plans.market import new_hot_races, new_runners
 from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY
 from furlong.sources.tables import read_table
 
 
 def segment_field(spark: SparkSession, tables_dir: str) -> DataFrame:
-    seg = TR.segment_field(new_runners(spark, tables_dir))
+    seg = TR.segment_field(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
     return seg.select("race_id", "runner_id", "fav_pos", "is_favourite", "is_outsider")
 
 
 def _pool(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return TR.trio_pool(TR.segment_field(new_runners(spark, tables_dir)))
+    hot = new_hot_races(spark, tables_dir)
+    return TR.trio_pool(TR.segment_field(new_runners(spark, tables_dir), hot=hot), hot=hot)
 
 
 def trio_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,8 +38,9 @@ def top_trios(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TRIOS) -
 def history_top_trios(spark: SparkSession, tables_dir: str,
                       n: int = TR.DEFAULT_TRIOS) -> DataFrame:
     """Best trios of every history card, oversized bulk cards included."""
-    runners = C.prepare_runners(read_table(spark, tables_dir, "card_history"), HISTORY_ROW_KEY)
-    return TR.race_trios(runners, n, HISTORY_CARD)
+    raw = read_table(spark, tables_dir, "card_history")
+    runners = C.prepare_runners(raw, HISTORY_ROW_KEY)
+    return TR.race_trios(runners, n, HISTORY_CARD, hot=find_hot_groups(raw, HISTORY_CARD))
 
 
 # --- DuckDB statements: a brute-force listing of every trio -----------------
