@@ -63,8 +63,18 @@ def with_features(df: DataFrame) -> DataFrame:
     return out.drop(finishes)
 
 
-def prepare_runners(cards: DataFrame, row_key: list[str] | None = None) -> DataFrame:
-    """Distinct card rows with the eight features, keeping valid runners only."""
+def prepare_runners(cards: DataFrame, row_key: list[str] | None = None,
+                    cluster_by: list[str] | None = None) -> DataFrame:
+    """Distinct card rows with the eight features, keeping valid runners only.
+
+    With ``cluster_by`` (the race key) the rows are hash-partitioned by race
+    before de-duplication: copies share their race, so the de-duplication and
+    every later per-race window reuse that one shuffle. Only use it when no
+    race is oversized (see ``grouping.find_hot_groups``), since it puts each
+    race in one task.
+    """
+    if cluster_by:
+        cards = cards.repartition(*cluster_by)
     return valid(with_features(distinct_rows(cards, row_key)))
 
 

@@ -16,6 +16,7 @@ from furlong.functions.parsing import placement_label
 from furlong.operators.cards import feature_vector
 from furlong.operators.grouping import global_row_number
 from furlong.schema import FEATURES
+from furlong.session import materialize
 
 MIN_TRAINING_ROWS = 4
 PSEUDO_NOISE_SD = 0.02
@@ -80,15 +81,19 @@ def has_results(runners: DataFrame) -> bool:
     return bool(runners.filter(cond).limit(1).count())
 
 
-def training_set(runners: DataFrame, keys: list[str],
+def training_set(runners: DataFrame, keys: list[str], results: bool | None = None,
                  min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
     """Features and label of every labelled valid runner; empty below ``min_rows``.
 
-    Results label the rows when the input has any; otherwise pseudo-labels do.
+    Results label the rows when the input has any (``results``; checking the
+    raw cards is cheaper than checking de-duplicated runners); otherwise
+    pseudo-labels do. The set is written once to the checkpoint folder, since
+    every model reads it again.
     """
-    labelled = result_labels(runners) if has_results(runners) else pseudo_labels(runners, keys)
-    labelled = labelled.withColumn("features", feature_vector(labelled))
-    if labelled.limit(min_rows).count() < min_rows:
+    results = has_results(runners) if results is None else results
+    labelled = result_labels(runners) if results else pseudo_labels(runners, keys)
+    labelled = materialize(labelled.withColumn("features", feature_vector(labelled)))
+    if labelled.count() < min_rows:
         return labelled.limit(0)
     return labelled
 
@@ -121,7 +126,7 @@ def validation_split(train: DataFrame, order: list[str],
     The remaining last rows validate; nothing is shuffled.
     """
     numbered = global_row_number(train, [F.col(c).asc() for c in order], "pos")
-    n = train.agg(F.count(F.lit(1)).alias("_n"))
+    n = numbered.agg(F.coalesce(F.max("pos"), F.lit(0)).alias("_n"))
     cut = F.expr(f"_n * {100 - percent} div 100")
     return (numbered.crossJoin(F.broadcast(n))     # a single row
             .withColumn("split", F.when(F.col("pos") <= cut, F.lit("train"))

@@ -17,9 +17,25 @@ from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY, NEW_CARD_ROW_KEY
 from furlong.sources.tables import read_table
 
 
-def new_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid runners of the new cards, with features."""
-    return C.prepare_runners(read_table(spark, tables_dir, "race_cards"), NEW_CARD_ROW_KEY)
+# Card columns the market ranking reads; rows equal in the row key are
+# copies, so distinct rows over the key and these columns are exact and the
+# scan skips the rest.
+MARKET_INPUT = ["race_id", "runner_id", "name", "draw", "odds", "weight"]
+
+
+def new_runners(spark: SparkSession, tables_dir: str, hot=None,
+                columns: list[str] | None = None) -> DataFrame:
+    """Valid runners of the new cards, with features.
+
+    Given the hot-race list and none is hot, rows are clustered by race up
+    front so per-race windows need no further shuffle. ``columns`` (which
+    must hold ``race_id`` and ``runner_id``) limits what is read.
+    """
+    cluster = ["race_id"] if hot is not None and not hot else None
+    cards = read_table(spark, tables_dir, "race_cards")
+    if columns:
+        cards = cards.select(*columns)
+    return C.prepare_runners(cards, NEW_CARD_ROW_KEY, cluster)
 
 
 def new_hot_races(spark: SparkSession, tables_dir: str):
@@ -28,12 +44,13 @@ def new_hot_races(spark: SparkSession, tables_dir: str):
 
 
 def favourite_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = C.favourite_score(new_runners(spark, tables_dir))
+    r = C.favourite_score(new_runners(spark, tables_dir, columns=["race_id", "runner_id", "odds"]))
     return r.select("race_id", "runner_id", "odds_numeric", "fav_score")
 
 
 def market_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = M.market_score(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
+    hot = new_hot_races(spark, tables_dir)
+    r = M.market_score(new_runners(spark, tables_dir, hot, ["race_id", "runner_id", "odds"]), hot=hot)
     return r.select("race_id", "runner_id", "fav_score", "market_score")
 
 
@@ -43,7 +60,8 @@ RANKED_COLUMNS = ["race_id", "runner_id", "name", "draw", "odds", "weight", "odd
 
 def ranked_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid runner of the new cards with market score and rank, all columns."""
-    return M.market_ranking(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
+    hot = new_hot_races(spark, tables_dir)
+    return M.market_ranking(new_runners(spark, tables_dir, hot, MARKET_INPUT), hot=hot)
 
 
 def market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +70,8 @@ def market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def blend_scores(spark: SparkSession, tables_dir: str, ml_weight: float = 0.6) -> DataFrame:
     """Blend with stand-in model scores derived from the form counts."""
-    r = M.market_score(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
+    hot = new_hot_races(spark, tables_dir)
+    r = M.market_score(new_runners(spark, tables_dir, hot), hot=hot)
     r = r.withColumns({"ml_score": F.col("recent_top3") / F.lit(10.0),
                        "dl_score": F.col("recent_wins") / F.lit(10.0)})
     r = M.blend_scores(r, ml_weight)
@@ -61,8 +80,8 @@ def blend_scores(spark: SparkSession, tables_dir: str, ml_weight: float = 0.6) -
 
 def normalize_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both constant-group rules on a stand-in prediction (the form score)."""
-    r = new_runners(spark, tables_dir).withColumn("prediction", F.col("recent_weighted"))
     hot = new_hot_races(spark, tables_dir)
+    r = new_runners(spark, tables_dir, hot).withColumn("prediction", F.col("recent_weighted"))
     r = M.normalize_scores(r, "prediction", "score_keep", "keep", hot=hot)
     r = M.normalize_scores(r, "prediction", "score_zero", "zero", hot=hot)
     return r.select("race_id", "runner_id", "prediction", "score_keep", "score_zero")
@@ -106,9 +125,11 @@ def preview_cards(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
 
 def history_market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Market ranking of every card ever uploaded, oversized cards included."""
-    raw = read_table(spark, tables_dir, "card_history")
-    runners = C.prepare_runners(raw, HISTORY_ROW_KEY)
-    ranked = M.market_ranking(runners, HISTORY_CARD, hot=find_hot_groups(raw, HISTORY_CARD))
+    raw = read_table(spark, tables_dir, "card_history").select(
+        "race_id", "batch_id", "runner_id", "odds")
+    hot = find_hot_groups(raw, HISTORY_CARD)
+    runners = C.prepare_runners(raw, HISTORY_ROW_KEY, None if hot else HISTORY_CARD)
+    ranked = M.market_ranking(runners, HISTORY_CARD, hot=hot)
     return ranked.select("race_id", "batch_id", "runner_id", "market_score", "race_rank")
 
 

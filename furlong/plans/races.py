@@ -9,7 +9,7 @@ from furlong.functions import parsing as P
 from furlong.operators import cards as C
 from furlong.operators import race_stats as RS
 from furlong.operators import market as M
-from furlong.plans.market import new_hot_races, new_runners
+from furlong.plans.market import MARKET_INPUT, new_hot_races, new_runners
 from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY
 from furlong.sources.tables import read_table
 
@@ -20,14 +20,17 @@ def _history_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def weight_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight mean and sample std of every history card with a valid runner."""
-    stats = RS.weight_stats(_history_runners(spark, tables_dir), HISTORY_CARD)
+    raw = read_table(spark, tables_dir, "card_history").select(
+        "race_id", "batch_id", "runner_id", "odds", "weight")
+    stats = RS.weight_stats(C.prepare_runners(raw, HISTORY_ROW_KEY), HISTORY_CARD)
     return stats.select("race_id", "batch_id", "n_runners", "weight_mean", "weight_std")
 
 
 def card_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded, valid runners and odds defaults of every history card."""
-    rows = C.with_odds(C.distinct_rows(read_table(spark, tables_dir, "card_history"),
-                                       HISTORY_ROW_KEY))
+    raw = read_table(spark, tables_dir, "card_history").select(
+        "race_id", "batch_id", "runner_id", "odds")
+    rows = C.with_odds(C.distinct_rows(raw, HISTORY_ROW_KEY))
     is_valid = F.col("odds_numeric") > 0
     return (rows.groupBy(*HISTORY_CARD).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -37,7 +40,7 @@ def card_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_race_type(spark: SparkSession, tables_dir: str) -> DataFrame:
-    types = RS.detect_race_type(new_runners(spark, tables_dir),
+    types = RS.detect_race_type(new_runners(spark, tables_dir, columns=MARKET_INPUT),
                                 read_table(spark, tables_dir, "races"))
     return types.select("race_id", "race_type", "source")
 
@@ -50,21 +53,23 @@ def race_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def market_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RS.market_summary(new_runners(spark, tables_dir))
+    return RS.market_summary(new_runners(spark, tables_dir, columns=["race_id", "runner_id", "odds"]))
 
 
 def odds_histogram(spark: SparkSession, tables_dir: str, bins: int = 8) -> DataFrame:
-    return RS.odds_histogram(new_runners(spark, tables_dir), bins,
-                             hot=new_hot_races(spark, tables_dir))
+    hot = new_hot_races(spark, tables_dir)
+    runners = new_runners(spark, tables_dir, hot, ["race_id", "runner_id", "odds"])
+    return RS.odds_histogram(runners, bins, hot=hot)
 
 
 def race_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The analysis panel: type, field, market counts, weights and top three names."""
-    runners = new_runners(spark, tables_dir)
+    hot = new_hot_races(spark, tables_dir)
+    runners = new_runners(spark, tables_dir, hot, MARKET_INPUT)
     races = read_table(spark, tables_dir, "races")
     types = RS.detect_race_type(runners, races)
     counts = RS.market_summary(runners).drop("n_runners")
-    ranked = M.market_ranking(runners, hot=new_hot_races(spark, tables_dir))
+    ranked = M.market_ranking(runners, hot=hot)
     ranked = ranked.filter(F.col("race_rank") <= 3)
     top = ranked.groupBy("race_id").agg(*[
         F.max(F.when(F.col("race_rank") == i, F.col("name"))).alias(f"top_{i}") for i in (1, 2, 3)])

@@ -36,7 +36,7 @@ from furlong.operators import labels as L
 from furlong.operators import market as M
 from furlong.operators.grouping import find_hot_groups, global_row_number
 from furlong.schema import HISTORY_ROW_KEY, NEW_CARD_ROW_KEY
-from furlong.session import checkpoint_root, run_folder
+from furlong.session import run_folder
 from furlong.sources import history as H
 from furlong.sources import pages as PG
 from furlong.sources import uploads as U
@@ -80,10 +80,8 @@ class TrainedModels:
 def training_rows(history: DataFrame) -> DataFrame:
     """The training set of a history, written once to the checkpoint folder."""
     runners = C.prepare_runners(history, HISTORY_ROW_KEY)
-    train = L.training_set(runners, HISTORY_ROW_KEY)
-    checkpoint_root(history.sparkSession)
-    return train.select("batch_id", "runner_id", "race_id", "source_ts", "features",
-                        "label").checkpoint(eager=True)
+    train = L.training_set(runners, HISTORY_ROW_KEY, results=L.has_results(history))
+    return train.select("batch_id", "runner_id", "race_id", "source_ts", "features", "label")
 
 
 def scaling_of(train: DataFrame) -> list[tuple[float, float]]:

@@ -20,7 +20,9 @@ def history_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def history_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.training_set(history_runners(spark, tables_dir), HISTORY_ROW_KEY)
+    raw = read_table(spark, tables_dir, "card_history")
+    return L.training_set(C.prepare_runners(raw, HISTORY_ROW_KEY), HISTORY_ROW_KEY,
+                          results=L.has_results(raw))
 
 
 def result_labels(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,17 +9,25 @@ from furlong.operators import trios as TR
 from furlong.operators.grouping import find_hot_groups
 from furlong.plans.market import new_hot_races, new_runners
 from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY
+from furlong.session import materialize
 from furlong.sources.tables import read_table
 
 
+# Trios read only the keys, names and odds of a card.
+TRIO_INPUT = ["race_id", "runner_id", "name", "odds"]
+
+
 def segment_field(spark: SparkSession, tables_dir: str) -> DataFrame:
-    seg = TR.segment_field(new_runners(spark, tables_dir), hot=new_hot_races(spark, tables_dir))
+    hot = new_hot_races(spark, tables_dir)
+    seg = TR.segment_field(new_runners(spark, tables_dir, hot, TRIO_INPUT), hot=hot)
     return seg.select("race_id", "runner_id", "fav_pos", "is_favourite", "is_outsider")
 
 
 def _pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trio pool of the new races, written once (it feeds self-joins)."""
     hot = new_hot_races(spark, tables_dir)
-    return TR.trio_pool(TR.segment_field(new_runners(spark, tables_dir), hot=hot), hot=hot)
+    runners = new_runners(spark, tables_dir, hot, TRIO_INPUT)
+    return materialize(TR.trio_pool(TR.segment_field(runners, hot=hot), hot=hot))
 
 
 def trio_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,9 +46,10 @@ def top_trios(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TRIOS) -
 def history_top_trios(spark: SparkSession, tables_dir: str,
                       n: int = TR.DEFAULT_TRIOS) -> DataFrame:
     """Best trios of every history card, oversized bulk cards included."""
-    raw = read_table(spark, tables_dir, "card_history")
-    runners = C.prepare_runners(raw, HISTORY_ROW_KEY)
-    return TR.race_trios(runners, n, HISTORY_CARD, hot=find_hot_groups(raw, HISTORY_CARD))
+    raw = read_table(spark, tables_dir, "card_history").select("batch_id", *TRIO_INPUT)
+    hot = find_hot_groups(raw, HISTORY_CARD)
+    runners = C.prepare_runners(raw, HISTORY_ROW_KEY, None if hot else HISTORY_CARD)
+    return TR.race_trios(runners, n, HISTORY_CARD, hot=hot)
 
 
 # --- DuckDB statements: a brute-force listing of every trio -----------------

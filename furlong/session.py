@@ -92,3 +92,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from there.
+
+    Used where a result feeds several later steps (self-joins, repeated
+    passes), so its upstream work runs once and lineage stays short.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
