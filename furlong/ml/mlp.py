@@ -101,30 +101,70 @@ def dropout_masks(rng: np.random.Generator, b: int):
     return m1, m2
 
 
-def adam_step(params, state, grads) -> None:
-    state["t"] = state["t"] + 1.0
-    t = float(state["t"][0])
-    alpha = LEARNING_RATE * np.sqrt(1.0 - BETA_2 ** t) / (1.0 - BETA_1 ** t)
-    for k in TRAINABLE:
-        m = state[f"m_{k}"] = BETA_1 * state[f"m_{k}"] + (1.0 - BETA_1) * grads[k]
-        v = state[f"v_{k}"] = BETA_2 * state[f"v_{k}"] + (1.0 - BETA_2) * grads[k] ** 2
-        params[k] = params[k] - alpha * m / (np.sqrt(v) + ADAM_EPSILON)
+class FlatAdam:
+    """Adam over one flat vector whose slices are the layers' weight arrays.
+
+    ``params`` entries become views into the vector, so one update of five
+    vector operations moves every layer; the arithmetic per element is
+    Adam's as usual.
+    """
+
+    def __init__(self, params: dict[str, np.ndarray], state: dict[str, np.ndarray]):
+        self.shapes = [(k, params[k].shape) for k in TRAINABLE]
+        self.theta = np.concatenate([params[k].ravel() for k in TRAINABLE])
+        self.m = np.concatenate([state[f"m_{k}"].ravel() for k in TRAINABLE])
+        self.v = np.concatenate([state[f"v_{k}"].ravel() for k in TRAINABLE])
+        self.t = float(state["t"][0])
+        pos = 0
+        for k, shape in self.shapes:
+            size = int(np.prod(shape))
+            params[k] = self.theta[pos:pos + size].reshape(shape)
+            pos += size
+
+    def step(self, grads: dict[str, np.ndarray]) -> None:
+        g = np.concatenate([grads[k].ravel() for k in TRAINABLE])
+        self.t += 1.0
+        alpha = LEARNING_RATE * np.sqrt(1.0 - BETA_2 ** self.t) / (1.0 - BETA_1 ** self.t)
+        self.m *= BETA_1
+        self.m += (1.0 - BETA_1) * g
+        self.v *= BETA_2
+        self.v += (1.0 - BETA_2) * g * g
+        self.theta -= alpha * self.m / (np.sqrt(self.v) + ADAM_EPSILON)
+
+    def finish(self, params: dict[str, np.ndarray], state: dict[str, np.ndarray]) -> None:
+        """Copy parameters and moments back into separate arrays."""
+        pos = 0
+        for k, shape in self.shapes:
+            size = int(np.prod(shape))
+            params[k] = self.theta[pos:pos + size].reshape(shape).copy()
+            state[f"m_{k}"] = self.m[pos:pos + size].reshape(shape).copy()
+            state[f"v_{k}"] = self.v[pos:pos + size].reshape(shape).copy()
+            pos += size
+        state["t"] = np.array([self.t])
 
 
 def train_shard(params, state, x: np.ndarray, y: np.ndarray, batch_size: int,
                 rng: np.random.Generator) -> tuple[float, int]:
-    """One pass of mini-batch Adam over a shuffled shard; returns (loss sum, rows)."""
-    order = rng.permutation(len(y))
+    """One pass of mini-batch Adam over a shuffled shard; returns (loss sum, rows).
+
+    The shard is shuffled once and all dropout masks are drawn up front, so
+    each batch is a contiguous slice.
+    """
+    n = len(y)
+    order = rng.permutation(n)
+    xs, ys = x[order], y[order]
+    keep1, keep2 = dropout_masks(rng, n)
+    adam = FlatAdam(params, state)
     total = 0.0
-    for start in range(0, len(order), batch_size):
-        idx = order[start:start + batch_size]
-        m1, m2 = dropout_masks(rng, len(idx))
-        loss, grads, mu, var = loss_and_grads(params, x[idx], y[idx], m1, m2)
+    for start in range(0, n, batch_size):
+        sl = slice(start, start + batch_size)
+        loss, grads, mu, var = loss_and_grads(params, xs[sl], ys[sl], keep1[sl], keep2[sl])
         params["moving_mean"] = BN_MOMENTUM * params["moving_mean"] + (1 - BN_MOMENTUM) * mu
         params["moving_var"] = BN_MOMENTUM * params["moving_var"] + (1 - BN_MOMENTUM) * var
-        adam_step(params, state, grads)
-        total += loss * len(idx)
-    return total, len(order)
+        adam.step(grads)
+        total += loss * (min(start + batch_size, n) - start)
+    adam.finish(params, state)
+    return total, n
 
 
 # --- flat encoding, so parameters travel as one array -----------------------

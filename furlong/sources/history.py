@@ -35,6 +35,11 @@ def read_batches(spark: SparkSession, batches_path: str) -> DataFrame | None:
     return spark.read.option("mergeSchema", "true").parquet(batches_path)
 
 
+def merge_history(old: DataFrame, new: DataFrame) -> DataFrame:
+    """All rows of both, matched by column name; a column missing on one side is NULL."""
+    return old.unionByName(new, allowMissingColumns=True)
+
+
 def read_history(spark: SparkSession, base: DataFrame | None, batches_path: str | None) -> DataFrame:
     """Base snapshot and appended batches, matched by column name."""
     parts = [p for p in (base, read_batches(spark, batches_path) if batches_path else None) if p is not None]
@@ -42,7 +47,7 @@ def read_history(spark: SparkSession, base: DataFrame | None, batches_path: str
         return spark.createDataFrame([], HISTORY_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
+        out = merge_history(out, p)
     return out
 
 

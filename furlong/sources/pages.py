@@ -116,6 +116,7 @@ def extract_runner_rows(html: str | None) -> tuple[str, list[dict]]:
 
 def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = [f.name for f in EXTRACTED_SCHEMA.fields]
+    blank = dict.fromkeys(columns)      # absent values stay None, not NaN
     for batch in batches:
         out = []
         for page_id, status_code, html in zip(batch["page_id"], batch["http_status"], batch["html"]):
@@ -127,10 +128,9 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     status, rows = extract_runner_rows(html)
                 except Exception:  # a page the parser cannot read has no rows
                     status, rows = "no_table", []
-            out.append({"page_id": page_id, "row_no": None, "status": status,
-                        "n_runners": len(rows)})
-            out.extend({"page_id": page_id, "status": "row", "n_runners": None, **r} for r in rows)
-        frame = pd.DataFrame(out, columns=columns)
+            out.append({**blank, "page_id": page_id, "status": status, "n_runners": len(rows)})
+            out.extend({**blank, "page_id": page_id, "status": "row", **r} for r in rows)
+        frame = pd.DataFrame(out, columns=columns, dtype=object)
         yield frame.astype({"page_id": "Int64", "row_no": "Int32", "n_runners": "Int32"})
 
 

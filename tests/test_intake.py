@@ -123,3 +123,20 @@ def test_csv_export_keeps_races_in_rank_order(spark):
             os.path.join(path, part)).toPandas()
         keys = list(zip(pdf.race_id, pdf.race_rank))
         assert keys == sorted(keys)
+
+
+def test_card_files_round_trip(spark):
+    # Made-up card files with the exported French headers, in two column orders.
+    folder = tempfile.mkdtemp(prefix="card-files-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write("Nom,Numéro de corde,Cote,Poids,Musique,Âge/Sexe\n"
+                'Éclair,1,"3,2",56.5,1a2a,4H\n"Vent, du Sud",2,4.8,57,,3F\n')
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as f:
+        f.write("race_id,Cote,Poids,Nom,Numéro de corde\r\n9,7.5,58,Orage,1\r\n9,NP,59,Brume,2\r\n")
+    from furlong.sources.card_files import read_cards
+    rows = {r.name: r for r in read_cards(spark, folder).collect()}
+    assert set(rows) == {"Éclair", "Vent, du Sud", "Orage", "Brume"}
+    assert rows["Éclair"].odds == "3,2" and rows["Vent, du Sud"].form is None
+    assert rows["Orage"].race_id == 9 and rows["Brume"].odds == "NP"
+    assert rows["Éclair"].race_id == rows["Vent, du Sud"].race_id != 9
+    assert (rows["Éclair"].runner_id, rows["Vent, du Sud"].runner_id) == (1, 2)
