@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.ml import mlp
-from furlong.session import checkpoint_root, ship_package
+from furlong.session import materialize, ship_package
 
 DEFAULT_EPOCHS, MIN_EPOCHS, MAX_EPOCHS = 8, 2, 500
 DEFAULT_BATCH, MIN_BATCH, MAX_BATCH = 8, 2, 128
@@ -61,8 +61,7 @@ def shard_rows(split: DataFrame, scaling, keys: list[str], shards: int) -> DataF
             .repartition(shards, *keys)
             .sortWithinPartitions(*keys)
             .withColumn("shard", F.spark_partition_id()))
-    checkpoint_root(split.sparkSession)
-    return rows.checkpoint(eager=True)
+    return materialize(rows)
 
 
 _STEP_SCHEMA = "shard int, n long, loss_sum double, state binary"

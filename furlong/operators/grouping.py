@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from furlong.session import checkpoint_root
+from furlong.session import materialize
 
 HOT_ROWS_CONF = "furlong.hotGroupRows"
 DEFAULT_HOT_ROWS = 2_000_000
@@ -86,8 +86,7 @@ def _hot_row_number(df: DataFrame, keys: list[str], order: list[Column],
     # Range bounds come from a sample, so a recomputed range shuffle may cut
     # the slices elsewhere. Writing the numbered slices once to the shared
     # checkpoint folder fixes them for both uses below and for lost executors.
-    checkpoint_root(df.sparkSession)
-    local = local.checkpoint(eager=True)
+    local = materialize(local)
     sizes = local.groupBy(*keys, "_slice").agg(F.max("_local").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
