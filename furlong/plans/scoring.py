@@ -128,10 +128,10 @@ def train_models(spark: SparkSession, history: DataFrame, state: ScoringState, b
 
 
 def score_runners(runners: DataFrame, models: TrainedModels, race: list[str], tie: list[str],
-                  ml_weight: float = M.DEFAULT_ML_WEIGHT) -> DataFrame:
+                  ml_weight: float = M.DEFAULT_ML_WEIGHT, hot=None) -> DataFrame:
     """Market, tree and network scores of valid runners, blended and ranked per race."""
     spark = runners.sparkSession
-    hot = find_hot_groups(runners, race)
+    hot = hot if hot is not None else find_hot_groups(runners, race)
     df = C.assemble_features(runners)
     if models.forest is not None and models.boosted is not None:
         df = TR.predict(models.forest, df, "_p_forest")
