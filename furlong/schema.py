@@ -40,7 +40,7 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
-# Reference CSV headers (French, as uploaded) and the column each maps to.
+# Headers of uploaded CSV cards (French, as users export them) and the column each maps to.
 CSV_HEADERS = {
     "Nom": "name",
     "Numéro de corde": "draw",

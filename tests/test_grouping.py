@@ -10,6 +10,7 @@ from furlong.operators.market import market_ranking
 
 
 def _rows(n_groups=6, hot_size=500, seed=7):
+    """Made-up (group, id, value) rows; group 0 is oversized."""
     rnd = random.Random(seed)
     rows = []
     rid = 0

@@ -68,6 +68,7 @@ def test_page_statuses_cover_every_page(spark):
 
 
 def test_history_batch_written_once(spark):
+    # A made-up one-row history and one new card.
     base = spark.createDataFrame([(1, 10, "A", "1", "2.0", None, None, None, "1", None, None,
                                    dt.datetime(2024, 1, 1), 5)], H.HISTORY_SCHEMA)
     cards = spark.createDataFrame([(2, 20, "B", "1", "3.0")],

@@ -61,6 +61,7 @@ def test_market_stream_equals_batch_and_survives_restart(spark):
 def test_history_stream_appends_each_batch_once(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     feed, batches, ckpt = f"{root}/feed", f"{root}/batches", f"{root}/checkpoint"
+    # A made-up one-row history whose newest batch is 41.
     base = spark.createDataFrame([(1, 10, "A", "1", "2.0", None, None, None, "1", None, None,
                                    dt.datetime(2024, 1, 1), 41)], H.HISTORY_SCHEMA)
     t0 = dt.datetime(2025, 3, 1)
