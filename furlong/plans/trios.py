@@ -108,3 +108,11 @@ TRIO_POOL_SQL = f"SELECT race_id, name, pool_pos, name_score FROM ({_NEW_POOL})
 ENUMERATE_TRIOS_SQL = f"""
 SELECT race_id, name_1, name_2, name_3, trio_score FROM ({_trios_sql(_NEW_POOL, ['race_id'])}) AS t"""
 TOP_TRIOS_SQL = _top_sql(_trios_sql(_NEW_POOL, ["race_id"]), ["race_id"])
+
+# Every trio of every history card, listed in full: the brute-force statement
+# of history_top_trios. Its size is cubic in a card's names, so it only suits
+# small tables.
+HISTORY_TOP_TRIOS_BRUTE_FORCE_SQL = _top_sql(
+    _trios_sql(_pool_sql(C.runners_sql("card_history"), "race_id, batch_id"),
+               ["race_id", "batch_id"]),
+    ["race_id", "batch_id"])

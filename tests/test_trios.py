@@ -89,3 +89,13 @@ def test_trio_sum_ignores_member_order(spark):
     df = spark.createDataFrame([(0.1, 0.2, 0.3)], "a double, b double, c double")
     r = df.select(TR._trio_sum("a", "b", "c").alias("x"), TR._trio_sum("c", "a", "b").alias("y")).first()
     assert r.x == r.y
+
+
+def test_history_trios_match_full_listing_on_small_tables(spark):
+    """Includes the bulk card, whose pool is pruned before the self-join."""
+    from furlong.plans import trios
+    from oracle import assert_same, sf_dir
+    tables = sf_dir("sf0.001")
+    n = assert_same(trios.history_top_trios(spark, tables),
+                    trios.HISTORY_TOP_TRIOS_BRUTE_FORCE_SQL, tables)
+    assert n > 0
