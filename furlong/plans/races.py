@@ -9,6 +9,7 @@ from furlong.functions import parsing as P
 from furlong.operators import cards as C
 from furlong.operators import race_stats as RS
 from furlong.operators import market as M
+from furlong.operators.grouping import find_hot_groups
 from furlong.plans.market import MARKET_INPUT, new_hot_races, new_runners
 from furlong.schema import HISTORY_CARD, HISTORY_ROW_KEY
 from furlong.sources.tables import read_table
@@ -22,7 +23,8 @@ def weight_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weight mean and sample std of every history card with a valid runner."""
     raw = read_table(spark, tables_dir, "card_history").select(
         "race_id", "batch_id", "runner_id", "odds", "weight")
-    stats = RS.weight_stats(C.prepare_runners(raw, HISTORY_ROW_KEY), HISTORY_CARD)
+    cluster = None if find_hot_groups(raw, HISTORY_CARD) else HISTORY_CARD
+    stats = RS.weight_stats(C.prepare_runners(raw, HISTORY_ROW_KEY, cluster), HISTORY_CARD)
     return stats.select("race_id", "batch_id", "n_runners", "weight_mean", "weight_std")
 
 
@@ -30,6 +32,9 @@ def card_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded, valid runners and odds defaults of every history card."""
     raw = read_table(spark, tables_dir, "card_history").select(
         "race_id", "batch_id", "runner_id", "odds")
+    if not find_hot_groups(raw, HISTORY_CARD):
+        # No oversized card: one shuffle by card serves both steps.
+        raw = raw.repartition(*HISTORY_CARD)
     rows = C.with_odds(C.distinct_rows(raw, HISTORY_ROW_KEY))
     is_valid = F.col("odds_numeric") > 0
     return (rows.groupBy(*HISTORY_CARD).agg(
@@ -84,28 +89,31 @@ def history_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One audit line per upload batch, with whether it only replays older rows.
 
     A batch is a replay when each of its distinct rows (ignoring ingest time
-    and batch id) already occurs in an earlier batch. Each row content's
-    first batch is found with one grouped aggregate; a batch is a replay
-    exactly when it is the first batch of none of its rows. No row-level join.
+    and batch id) already occurs in an earlier batch. One grouping of the raw
+    rows by content gives each content's batches (copies merge map-side);
+    the content's first batch is the smallest (ingest time, batch id), and a
+    batch is a replay exactly when it is the first batch of none of its
+    rows. Every other count follows from those (content, batch) pairs, so the
+    history is shuffled in full only once.
     """
     raw = read_table(spark, tables_dir, "card_history")
-    rows = C.distinct_rows(raw, HISTORY_ROW_KEY)
     content = [c for c in raw.columns if c not in ("source_ts", "batch_id")]
-    stats = rows.groupBy("batch_id").agg(
-        F.min("source_ts").alias("source_ts"),
+    seen = (raw.groupBy(*content)
+            .agg(F.collect_set(F.struct("source_ts", "batch_id")).alias("_in"))
+            .select("race_id", "placement", "rank", F.array_min("_in").alias("_first"),
+                    F.explode("_in").alias("_at")))
+    has_result = F.col("placement").isNotNull() | F.col("rank").isNotNull()
+    stats = (seen.groupBy(F.col("_at.batch_id").alias("batch_id")).agg(
+        F.min("_at.source_ts").alias("source_ts"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("race_id").alias("n_races"),
-        F.count_if(F.col("placement").isNotNull() | F.col("rank").isNotNull()).alias("n_results"))
+        F.count_if(has_result).alias("n_results"),
+        F.count_if(F.col("_first") == F.col("_at")).alias("_n_first")))
     totals = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("_total"))
-    firsts = (rows.groupBy(*content)
-              .agg(F.min(F.struct("source_ts", "batch_id")).alias("_first"))
-              .groupBy(F.col("_first.batch_id").alias("batch_id"))
-              .agg(F.count(F.lit(1)).alias("_n_first")))
-    return (stats.join(totals, "batch_id").join(firsts, "batch_id", "left")
+    return (stats.join(totals, "batch_id")
             .select("batch_id", "source_ts", "n_rows",
                     (F.col("_total") - F.col("n_rows")).alias("n_duplicates"),
-                    "n_races", "n_results",
-                    F.col("_n_first").isNull().alias("replayed")))
+                    "n_races", "n_results", (F.col("_n_first") == 0).alias("replayed")))
 
 
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
