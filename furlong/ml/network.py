@@ -34,6 +34,10 @@ SEED = 42
 # epoch slows convergence, so small training sets use few shards; large
 # ones spread over up to the cluster's default parallelism.
 ROWS_PER_SHARD = 50_000
+# With several shards, parameters are averaged after at most this many local
+# mini-batch steps (several synchronisation rounds per epoch), which keeps
+# averaged training close to sequential training as shards multiply.
+LOCAL_STEPS = 1_000
 
 
 @dataclass
@@ -114,7 +118,7 @@ def _average(rows) -> tuple[np.ndarray, float, int]:
 def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel | None = None,
                 epochs: int = DEFAULT_EPOCHS, batch_size: int = DEFAULT_BATCH,
                 patience: int = PATIENCE, seed: int = SEED, shards: int | None = None,
-                rounds_per_epoch: int = 1) -> NetworkModel:
+                rounds_per_epoch: int | None = None) -> NetworkModel:
     """Train (or continue training) on rows with ``features``, ``label`` and ``split``.
 
     Early stopping watches validation loss with ``patience`` and the best
@@ -131,6 +135,9 @@ def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel |
     if not shards:
         shards = max(1, min(sc.defaultParallelism, -(-n_total // ROWS_PER_SHARD)))
     data = shard_rows(split, scaling, keys, shards)
+    if rounds_per_epoch is None:
+        per_shard = -(-n_total // shards)
+        rounds_per_epoch = 1 if shards == 1 else max(1, -(-per_shard // (batch_size * LOCAL_STEPS)))
     if init is None:
         params = mlp.init_params(len(scaling), seed)
         # The output starts at the mean training label, so the first epochs
