@@ -81,3 +81,34 @@ def test_history_stream_appends_each_batch_once(spark):
     assert len(ids) == 2 and ids[0] > 41
     per_race = added.groupBy("race_id").agg(F.countDistinct("batch_id").alias("b"))
     assert per_race.filter("b > 1").count() == 0
+
+
+def test_scoring_stream_at_zero_model_weight_equals_market(spark):
+    from furlong.plans.scoring import ScoringState
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    feed, ckpt = f"{root}/feed", f"{root}/checkpoint"
+    state = ScoringState(f"{root}/state")
+    # A made-up history of labelled runners to train on.
+    hist_rows = [(r, r * 100 + i, f"H{r}-{i}", str(i + 1), f"{2 + i},5", "56", "1a2a", "4H",
+                  str(i + 1), None, None, dt.datetime(2024, 1, 1) + dt.timedelta(days=r), 7)
+                 for r in range(1, 9) for i in range(6)]
+    base = spark.createDataFrame(hist_rows, H.HISTORY_SCHEMA)
+    t0 = dt.datetime(2025, 3, 1)
+    first, second = _cards(range(20, 24), t0), _cards(range(24, 27), t0)
+    _write_feed(spark, feed, "part1", first)
+    schema = spark.read.parquet(f"{feed}/part1.parquet").schema
+    run = dict(ml_weight=0.0, epochs=2)
+    FD.score_stream(spark, FD.file_stream(spark, feed, schema), base, state, ckpt, **run)
+    _write_feed(spark, feed, "part2", second)
+    FD.score_stream(spark, FD.file_stream(spark, feed, schema), base, state, ckpt, **run)
+    added = spark.read.parquet(state.batches).count()
+    logged = spark.read.parquet(state.log).count()
+    FD.score_stream(spark, FD.file_stream(spark, feed, schema), base, state, ckpt, **run)
+    assert spark.read.parquet(state.batches).count() == added == len(first) + len(second)
+    assert spark.read.parquet(state.log).count() == logged == 2
+    got = spark.read.parquet(state.ranked).select(
+        "race_id", "runner_id", F.round("score_final", 9).alias("s"), "race_rank")
+    cards = spark.createDataFrame(first + second, SCHEMA)
+    want = M.market_ranking(C.valid(C.with_features(C.distinct_rows(cards)))).select(
+        "race_id", "runner_id", F.round("score_final", 9).alias("s"), "race_rank")
+    assert sorted(got.collect()) == sorted(want.collect())
