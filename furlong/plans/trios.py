@@ -43,6 +43,16 @@ def top_trios(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TRIOS) -
     return TR.top_trios(_pool(spark, tables_dir), n)
 
 
+def trio_candidates(spark: SparkSession, tables_dir: str, n: int = TR.DEFAULT_TRIOS) -> DataFrame:
+    """Pool names of each new race that can still be part of a top-``n`` trio.
+
+    An audit of the trio bound: every other pool name is dominated by at
+    least ``n + 2`` names, so none of its trios can reach the top ``n``.
+    """
+    cands = TR.trio_candidates(_pool(spark, tables_dir), n)
+    return cands.select("race_id", "name", "pool_pos", "name_score")
+
+
 def history_top_trios(spark: SparkSession, tables_dir: str,
                       n: int = TR.DEFAULT_TRIOS) -> DataFrame:
     """Best trios of every history card, oversized bulk cards included."""

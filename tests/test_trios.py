@@ -99,3 +99,13 @@ def test_history_trios_match_full_listing_on_small_tables(spark):
     n = assert_same(trios.history_top_trios(spark, tables),
                     trios.HISTORY_TOP_TRIOS_BRUTE_FORCE_SQL, tables)
     assert n > 0
+
+
+def test_top_trio_members_are_candidates(spark, tables):
+    from furlong.plans import trios
+    cands = {(r.race_id, r.name) for r in trios.trio_candidates(spark, tables).collect()}
+    for r in trios.top_trios(spark, tables).collect():
+        for name in (r.name_1, r.name_2, r.name_3):
+            assert (r.race_id, name) in cands
+    pool = trios.trio_pool(spark, tables).count()
+    assert 0 < len(cands) <= pool
