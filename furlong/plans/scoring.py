@@ -23,6 +23,7 @@ the training log and the ranked output (partitioned by batch).
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -108,17 +109,25 @@ def train_models(spark: SparkSession, history: DataFrame, state: ScoringState, b
     if n_rows < L.MIN_TRAINING_ROWS:
         return TrainedModels()
     out = TrainedModels(n_rows=n_rows)
-    try:
-        out.forest, out.boosted = fit_trees(train)
-    except Exception:   # a failed fit leaves the trees out; their score is 0
-        out.forest = out.boosted = None
+    init = None
     if enable_network:
         previous = S.latest_version(spark, state.models, before=batch_id)
         init = S.load_network(spark, S.version_path(state.models, previous)) if previous is not None else None
+    # The three fits are independent Spark jobs; submitted together, the
+    # boosted trees' many small stages leave room for the other two.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        forest = pool.submit(TR.fit_forest, train)
+        boosted = pool.submit(TR.fit_boosted, train)
+        network = pool.submit(fit_network_on, train, init, epochs, batch_size) if enable_network else None
         try:
-            out.network = fit_network_on(train, init, epochs, batch_size)
-        except Exception:   # a failed run scores 0 and logs nothing
-            out.network = None
+            out.forest, out.boosted = forest.result(), boosted.result()
+        except Exception:   # a failed fit leaves the trees out; their score is 0
+            out.forest = out.boosted = None
+        if network is not None:
+            try:
+                out.network = network.result()
+            except Exception:   # a failed run scores 0 and logs nothing
+                out.network = None
     out.version_path = S.save_model_set(spark, state.models, batch_id, out.network,
                                         out.forest, out.boosted)
     if out.network is not None:
