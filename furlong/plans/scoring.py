@@ -160,6 +160,16 @@ def score_runners(runners: DataFrame, models: TrainedModels, race: list[str], ti
     return df.drop(*[c for c in df.columns if c.startswith("_p") or c == "_q"])
 
 
+def saved_models(spark: SparkSession, state: ScoringState, before: int) -> TrainedModels:
+    """The newest complete model set saved before batch ``before`` (empty if none)."""
+    version = S.latest_version(spark, state.models, before=before)
+    if version is None:
+        return TrainedModels()
+    path = S.version_path(state.models, version)
+    forest, boosted = S.load_trees(spark, path)
+    return TrainedModels(forest, boosted, S.load_network(spark, path), path)
+
+
 def write_ranked(spark: SparkSession, ranked: DataFrame, path: str, batch_id: int) -> DataFrame:
     """Store the ranked runners of one batch (a rerun replaces the same batch)."""
     (ranked.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -173,8 +183,13 @@ def score_cards(spark: SparkSession, cards: DataFrame, base_history: DataFrame |
                 enable_network: bool = True, epochs: int = NN.DEFAULT_EPOCHS,
                 batch_size: int = NN.DEFAULT_BATCH, batch_id: int | None = None,
                 ts: dt.datetime | None = None, row_key: list[str] | None = None,
-                race: list[str] | None = None, tie: list[str] | None = None) -> DataFrame:
-    """Append ``cards`` as one batch, retrain, and return the batch's ranked runners."""
+                race: list[str] | None = None, tie: list[str] | None = None,
+                retrain: bool = True) -> DataFrame:
+    """Append ``cards`` as one batch, retrain, and return the batch's ranked runners.
+
+    With ``retrain=False`` the batch is scored with the newest saved model set
+    instead (no training, no log row).
+    """
     row_key = row_key or NEW_CARD_ROW_KEY
     race = race or ["race_id"]
     tie = tie or ["runner_id"]
@@ -183,7 +198,12 @@ def score_cards(spark: SparkSession, cards: DataFrame, base_history: DataFrame |
     batch_id = H.next_batch_id(history) if batch_id is None else batch_id
     H.append_batch(spark, distinct, history, state.batches, batch_id, ts or H.ingest_time())
     history = H.read_history(spark, base_history, state.batches)
-    models = train_models(spark, history, state, batch_id, enable_network, epochs, batch_size)
+    if retrain:
+        models = train_models(spark, history, state, batch_id, enable_network, epochs, batch_size)
+    else:
+        models = saved_models(spark, state, batch_id)
+        if not enable_network:
+            models.network = None
     runners = C.valid(C.with_features(distinct))
     ranked = score_runners(runners, models, race, tie, ml_weight)
     return write_ranked(spark, ranked, state.ranked, batch_id)

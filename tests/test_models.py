@@ -89,3 +89,22 @@ def test_zero_model_weight_equals_market_ranking(spark):
     want = market.market_ranking(spark, d).select("race_id", "runner_id",
                                                   F.round("score_final", 9).alias("s"), "race_rank")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_scoring_without_retraining_uses_the_saved_models(spark):
+    d = sf_dir("sf0.001")
+    cards = spark.read.parquet(f"{d}/race_cards.parquet")
+    base = spark.read.parquet(f"{d}/card_history.parquet")
+    state = scoring.ScoringState(tempfile.mkdtemp(prefix="scoring-test-"))
+    first = scoring.score_cards(spark, cards, base, state, epochs=2)
+    batch = int(spark.read.parquet(state.batches).agg(F.max("batch_id")).first()[0])
+    again = scoring.score_cards(spark, cards, base, state, batch_id=batch + 1, retrain=False)
+    cols = ["race_id", "runner_id", "ml_score", "dl_score", "race_rank"]
+    a = sorted(first.select(*cols).collect())
+    b = sorted(again.select(*cols).collect())
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert x.race_id == y.race_id and x.runner_id == y.runner_id and x.race_rank == y.race_rank
+        assert math.isclose(x.ml_score, y.ml_score, abs_tol=1e-9)
+        assert math.isclose(x.dl_score, y.dl_score, abs_tol=1e-9)
+    assert spark.read.parquet(state.log).count() == 1
