@@ -17,50 +17,58 @@ from furlong.schema import FEATURES, HISTORY_ROW_KEY
 from furlong.sources.tables import read_table
 
 
-def distinct_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.distinct_rows(read_table(spark, tables_dir, "card_history"), HISTORY_ROW_KEY)
+def distinct_history(spark: SparkSession, tables_dir: str, *fields: str) -> DataFrame:
+    """Distinct history rows, reading only the row key and ``fields``.
+
+    Rows equal in the row key are copies, so distinct rows of the key and a
+    few fields are exactly the distinct rows of the table, cut down.
+    """
+    h = read_table(spark, tables_dir, "card_history")
+    if fields:
+        h = h.select(*HISTORY_ROW_KEY, *fields)
+    return C.distinct_rows(h, HISTORY_ROW_KEY)
 
 
 def parse_odds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = distinct_history(spark, tables_dir)
+    h = distinct_history(spark, tables_dir, "odds")
     return h.select("batch_id", "runner_id", "odds", P.odds_numeric(F.col("odds")).alias("odds_numeric"))
 
 
 def parse_draw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = distinct_history(spark, tables_dir)
+    h = distinct_history(spark, tables_dir, "draw")
     return h.select("batch_id", "runner_id", "draw", P.draw_numeric(F.col("draw")).alias("draw_numeric"))
 
 
 def parse_weight(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = distinct_history(spark, tables_dir)
+    h = distinct_history(spark, tables_dir, "weight")
     return h.select("batch_id", "runner_id", "weight", P.weight_kg(F.col("weight")).alias("weight_kg"))
 
 
 def parse_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = distinct_history(spark, tables_dir)
+    h = distinct_history(spark, tables_dir, "age_sex")
     return h.select("batch_id", "runner_id", "age_sex", P.age(F.col("age_sex")).alias("age"))
 
 
 def flag_female(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = distinct_history(spark, tables_dir)
+    h = distinct_history(spark, tables_dir, "age_sex")
     return h.select("batch_id", "runner_id", "age_sex", P.is_female(F.col("age_sex")).alias("is_female"))
 
 
 def form_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = distinct_history(spark, tables_dir)
+    h = distinct_history(spark, tables_dir, "form")
     d = P.form_finishes(F.col("form"))
     return h.select("batch_id", "runner_id", "form",
                     P.recent_wins(d).alias("recent_wins"), P.recent_top3(d).alias("recent_top3"))
 
 
 def form_score(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = distinct_history(spark, tables_dir)
+    h = distinct_history(spark, tables_dir, "form")
     return h.select("batch_id", "runner_id", "form",
                     P.recent_weighted(P.form_finishes(F.col("form"))).alias("recent_weighted"))
 
 
 def valid_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
-    h = C.valid(C.with_odds(distinct_history(spark, tables_dir)))
+    h = C.valid(C.with_odds(distinct_history(spark, tables_dir, "race_id", "odds")))
     return h.select("batch_id", "runner_id", "race_id", "odds_numeric")
 
 

@@ -118,7 +118,9 @@ def history_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per batch: valid runners, those with a numeric placement, and rank-only ones."""
-    runners = _history_runners(spark, tables_dir)
+    raw = read_table(spark, tables_dir, "card_history").select(
+        "batch_id", "runner_id", "race_id", "odds", "placement", "rank")
+    runners = C.prepare_runners(raw, HISTORY_ROW_KEY)
     labelled = P.placement_label(F.col("placement")).isNotNull()
     return (runners.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_valid"),
