@@ -83,7 +83,8 @@ def prepare_runners(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = C.assemble_features(prepared_history(spark, tables_dir))
+    fields = distinct_history(spark, tables_dir, "race_id", "odds", "draw", "weight", "form", "age_sex")
+    r = C.assemble_features(C.valid(C.with_features(fields)))
     return r.select("batch_id", "runner_id", "race_id", "features")
 
 

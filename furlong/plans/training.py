@@ -26,7 +26,9 @@ def history_training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def result_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labelled = L.result_labels(history_runners(spark, tables_dir))
+    raw = read_table(spark, tables_dir, "card_history").select(
+        "batch_id", "runner_id", "race_id", "odds", "placement", "rank")
+    labelled = L.result_labels(C.prepare_runners(raw, HISTORY_ROW_KEY))
     return labelled.select("batch_id", "runner_id", "placement", "label")
 
 
