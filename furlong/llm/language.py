@@ -134,13 +134,14 @@ def keep_identified(docs: DataFrame, languages: LanguageFilter, least_score: flo
 
     Leaves out texts that are null, have no letter, or score below
     ``least_score``, which prose of a known language, even with much else in it, exceeds by far.
+    Texts of fewer than 40 bytes are too short to tell by their score.
     """
     @F.arrow_udf("boolean")
     def known(texts: pa.Array) -> pa.Array:
         kept = []
         for _, block in blocks([pa.RecordBatch.from_arrays([texts], ["text"])], "text"):
             best, score = languages.predict(block)
-            kept.append((best >= 0) & (score >= least_score))
+            kept.append((best >= 0) & ((score >= least_score) | (np.array([len(t) for t in block]) < 40)))
         return pa.array(np.concatenate(kept) if kept else np.empty(0, bool))
 
     ship_package(docs.sparkSession)
