@@ -19,7 +19,7 @@ from furlong.llm.sampling import held_out, labelled_sample
 from furlong.llm.text import blocks, documents
 from furlong.session import ship_package
 
-# The profiles are fitted on up to this many labelled documents per language.
+# The profiles are fitted on about this many labelled documents per language, at most.
 FIT_DOCUMENTS = 2000
 # An n-gram belongs to a language if it makes up this share of its n-grams,
 # so a profile has at most 1 / MIN_SHARE n-grams.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,13 +12,13 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def labelled_sample(labels: DataFrame, label: str, per_label: int) -> DataFrame:
-    """(doc_id, label) of up to ``per_label`` rows for each label, those with the smallest hashed ids.
+    """(doc_id, label) of about ``per_label`` rows for each label, or of all if there are fewer.
 
-    Rows without an id or a label are not used. The rank limit is applied
-    inside each task before the shuffle, so a label that most rows share is
-    no burden.
+    Rows are chosen by their hashed id against the label's share, so the same
+    rows come out in every run and nothing is sorted or gathered. Rows
+    without an id or a label are not used.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    return (labels.select("doc_id", F.col(label).alias("label")).filter("doc_id is not null and label is not null")
-            .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_label)
-            .select("doc_id", "label"))
+    rows = labels.select("doc_id", F.col(label).alias("label")).filter("doc_id is not null and label is not null")
+    shares = rows.groupBy("label").agg((F.lit(float(per_label)) / F.count("*")).alias("share"))     # one row per label
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
+    return rows.join(F.broadcast(shares), "label").filter(draw < F.col("share")).select("doc_id", "label").distinct()

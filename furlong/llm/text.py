@@ -12,9 +12,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 4096
 _STEP = 0x9E3779B97F4A7C15                      # odd, so it has an inverse modulo 2^64
 _SALT = np.random.default_rng(20240229).integers(1, 2**63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -34,15 +35,14 @@ LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], dtype=np.
 def blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of the batches with at most ``BLOCK_BYTES`` of text (or one row), and their texts."""
     for batch in batches:
-        texts = [t or b"" for t in batch.column(column).cast(pa.binary()).to_pylist()]
+        column_bytes = batch.column(column).cast(pa.binary())
+        sizes = pc.fill_null(pc.binary_length(column_bytes), 0).to_pylist()
         first, size = 0, 0
-        for i, text in enumerate(texts):
-            if i > first and (size + len(text) > BLOCK_BYTES or i - first >= BLOCK_ROWS):
-                yield batch.slice(first, i - first), texts[first:i]
+        for i, more in enumerate([*sizes, None]):
+            if i > first and (more is None or size + more > BLOCK_BYTES or i - first >= BLOCK_ROWS):
+                yield batch.slice(first, i - first), [t or b"" for t in column_bytes.slice(first, i - first).to_pylist()]
                 first, size = i, 0
-            size += len(text)
-        if first < len(texts):
-            yield batch.slice(first), texts[first:]
+            size += more or 0
 
 
 def mix(h: np.ndarray) -> np.ndarray:
