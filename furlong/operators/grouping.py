@@ -28,9 +28,6 @@ from furlong.session import materialize
 
 HOT_ROWS_CONF = "furlong.hotGroupRows"
 DEFAULT_HOT_ROWS = 2_000_000
-# More hot groups than this is refused rather than broadcast: it would take
-# more than MAX_HOT_GROUPS * threshold rows in hot groups alone.
-MAX_HOT_GROUPS = 100_000
 
 
 class HotGroups:
@@ -54,16 +51,12 @@ def hot_threshold(df: DataFrame) -> int:
 
 def find_hot_groups(df: DataFrame, keys: Sequence[str],
                     threshold: int | None = None) -> HotGroups:
-    """Groups with more than ``threshold`` rows (a bounded, broadcastable list)."""
+    """Groups with more than ``threshold`` rows (at most one per ``threshold`` rows of input)."""
     threshold = hot_threshold(df) if threshold is None else threshold
     rows = (df.groupBy(*keys).count()
             .filter(F.col("count") > threshold)
             .select(*keys)
-            .limit(MAX_HOT_GROUPS + 1)
             .collect())
-    if len(rows) > MAX_HOT_GROUPS:
-        raise ValueError(f"more than {MAX_HOT_GROUPS} groups exceed {threshold} rows; "
-                         f"raise {HOT_ROWS_CONF}")
     return HotGroups(keys, [tuple(r) for r in rows])
 
 

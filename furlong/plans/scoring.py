@@ -175,7 +175,8 @@ def write_ranked(spark: SparkSession, ranked: DataFrame, path: str, batch_id: in
     (ranked.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("batch_id").parquet(path))
-    return spark.read.parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
+    schema = ranked.withColumn("batch_id", F.lit(batch_id).cast("long")).schema     # a batch may have no runner
+    return spark.read.schema(schema).parquet(path).filter(F.col("batch_id") == batch_id).drop("batch_id")
 
 
 def score_cards(spark: SparkSession, cards: DataFrame, base_history: DataFrame | None,
@@ -249,7 +250,7 @@ def _score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, ord
     history = H.read_history(spark, base, state.batches)
     models = train_models(spark, history, state, last)
     runners = C.valid(C.with_features(cards))
-    ranked = score_runners(runners, models, [source, "race_id"], [order])
+    ranked = score_runners(runners, models, ["race_id"], [order, source])
     return write_ranked(spark, ranked, state.ranked, last)
 
 

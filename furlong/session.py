@@ -3,8 +3,9 @@
 Jobs that write state (history batches, model versions, training logs,
 exports, stream checkpoints) put it under the folder named by the session's
 ``spark.checkpoint.dir`` setting, which on a cluster points at shared storage.
-Only when that setting is missing (a laptop or a test) does the library
-create its own folder and register it as the checkpoint directory.
+Only when that setting is missing in local mode (a laptop or a test) does the
+library create its own folder and register it as the checkpoint directory. On
+a cluster a missing setting is an error, as executors share no local folder.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -51,8 +55,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="furlong-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(current)
     return current.rstrip("/")

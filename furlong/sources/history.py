@@ -28,9 +28,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a finished write left files; a crash in the first one leaves a folder without any."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, name)) for name in ("*=*", "part-*"))
+
+
 def read_batches(spark: SparkSession, batches_path: str) -> DataFrame | None:
     """Appended batches, or None before the first append. Unreadable data raises."""
-    if not _exists(spark, batches_path):
+    if not has_data(spark, batches_path):
         return None
     return spark.read.option("mergeSchema", "true").parquet(batches_path)
 

@@ -67,7 +67,23 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser splits text at a stray "<"; such pieces are one fragment.
+        siblings = self.stack[-1].children
+        if siblings and isinstance(siblings[-1], str):
+            siblings[-1] += data
+        else:
+            siblings.append(data)
+
+    def handle_comment(self, data):
+        self.stack[-1].children.append(_Node("#comment"))
+
+    def parse_marked_section(self, i, report=1):
+        """Skip sections such as ``<![if ...]>`` of a kind the parser doesn't know."""
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:
+            end = self.rawdata.find(">", i)
+            return end + 1 if end >= 0 else -1
 
 
 def _descendants(node: _Node, tags: frozenset) -> Iterator[_Node]:

@@ -141,3 +141,17 @@ def test_card_files_round_trip(spark):
     assert rows["Orage"].race_id == 9 and rows["Brume"].odds == "NP"
     assert rows["Éclair"].race_id == rows["Vent, du Sud"].race_id != 9
     assert (rows["Éclair"].runner_id, rows["Vent, du Sud"].runner_id) == (1, 2)
+
+
+def test_long_fields_and_odd_race_ids_are_read():
+    # Made-up file with a very long field, a race_id beyond BIGINT and one with an underscore.
+    header = "race_id,Nom,Numéro de corde,Cote,Poids,Musique,Âge/Sexe\n"
+    long_name = "x" * 200_000
+    rows, reason = parse_card_csv(1, header + f"{10**20},{long_name},1,2.0,56,1a,4H\n1_0,b,1,2.0,56,1a,4H\n7,c,1,2.0,56,1a,4H\n")
+    assert reason is None and [r["race_id"] for r in rows] == [None, None, 7] and rows[0]["name"] == long_name
+
+
+def test_stray_markup_in_cells():
+    cells = "<td>1</td><td>A < B<!-- note --> C</td><td>1a</td><td>4H</td><td>56</td><td>2.0</td>"
+    status, rows = extract_runner_rows(f"<![odd section]><table><tr><th>h</th></tr><tr>{cells}</tr></table>")
+    assert status == "ok" and rows[0]["name"] == "A < BC"

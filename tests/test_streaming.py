@@ -112,3 +112,20 @@ def test_scoring_stream_at_zero_model_weight_equals_market(spark):
     want = M.market_ranking(C.valid(C.with_features(C.distinct_rows(cards)))).select(
         "race_id", "runner_id", F.round("score_final", 9).alias("s"), "race_rank")
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_late_cards_and_tables_of_several_files(spark):
+    from furlong.plans import market, streams
+    tables = tempfile.mkdtemp(prefix="stream-tables-")
+    late = _cards([5], dt.datetime(2024, 1, 1))
+    rows = spark.createDataFrame(_cards([3, 4], dt.datetime(2025, 3, 1)) + late, SCHEMA)
+    rows.repartition(4).write.parquet(f"{tables}/race_cards.parquet")
+    cols = ["race_id", "runner_id", "race_rank"]
+    got = streams.stream_market_ranking(spark, tables).select(cols).collect()
+    assert sorted(got) == sorted(market.market_ranking(spark, tables).select(cols).collect()) and len(got) == rows.count()
+
+
+def test_leftovers_of_a_crashed_first_append_are_no_history(spark):
+    folder = tempfile.mkdtemp(prefix="history-")
+    os.makedirs(f"{folder}/_temporary/0")
+    assert H.read_batches(spark, folder) is None
