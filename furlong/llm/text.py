@@ -131,8 +131,8 @@ class Words:
 def add_vectors(parts: DataFrame) -> np.ndarray:
     """Sum the equally long int64 vectors in the binary column ``v``.
 
-    Tasks emit one vector each; sixteen tasks add them up as a stream, so the
-    driver receives sixteen vectors whatever the size of the input.
+    Tasks emit one vector each. Sixteen tasks add them up as a stream and one
+    adds up their sums, so the driver receives a single vector.
     """
     def add(batches):
         total = None
@@ -143,8 +143,8 @@ def add_vectors(parts: DataFrame) -> np.ndarray:
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["v"])
 
-    rows = parts.repartition(16).mapInArrow(add, "v binary").collect()
-    return np.sum([np.frombuffer(r.v, dtype=np.int64) for r in rows], axis=0) if rows else np.zeros(0, np.int64)
+    row = parts.repartition(16).mapInArrow(add, "v binary").repartition(1).mapInArrow(add, "v binary").first()
+    return np.frombuffer(row.v, dtype=np.int64) if row else np.zeros(0, np.int64)
 
 
 def vector_batch(v: np.ndarray) -> pa.RecordBatch:
