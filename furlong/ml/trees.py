@@ -18,17 +18,19 @@ from pyspark.sql import functions as F
 # of a handful of rows memorise those outliers. A leaf that holds at least this
 # share of the rows keeps both models below the predict-the-mean error on
 # held-out rows, at any size of history.
-MIN_LEAF_SHARE = 0.005
+# Boosting adds up many trees and needs larger leaves.
+FOREST_LEAF_SHARE = 0.005
+BOOSTED_LEAF_SHARE = 0.01
 # Execution settings (no effect on the fitted trees): a larger histogram
 # budget grows more nodes per pass over the data, and cached node ids spare
 # shipping the trees to executors at every level.
 SPEED = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
 FOREST_PARAMS = {"numTrees": 100, "seed": 42, "featureSubsetStrategy": "all",
                  "maxDepth": 10, "maxBins": 64, "subsamplingRate": 1.0,
-                 "minWeightFractionPerNode": MIN_LEAF_SHARE, **SPEED}
+                 "minWeightFractionPerNode": FOREST_LEAF_SHARE, **SPEED}
 BOOSTED_PARAMS = {"maxIter": 100, "maxDepth": 3, "stepSize": 0.1, "lossType": "squared",
                   "seed": 42, "maxBins": 64, "subsamplingRate": 1.0, "checkpointInterval": 10,
-                  "minWeightFractionPerNode": MIN_LEAF_SHARE, **SPEED}
+                  "minWeightFractionPerNode": BOOSTED_LEAF_SHARE, **SPEED}
 
 _VEC = "_feature_vector"
 
