@@ -2,19 +2,21 @@
 
 Training is data-parallel (parameter averaging, as in Zinkevich et al. 2010
 and McMahan et al. 2017): the standardised training rows are hash-sharded by
-key, sorted within shards for repeatability and checkpointed once. Each
-synchronisation round broadcasts the current parameters, every shard runs
-mini-batch Adam over its share of rows inside ``mapInPandas``, and the shards'
-parameters, batch-norm statistics and Adam moments come back as one small
-array each (bounded by the number of shards) and are averaged by row count.
-Validation loss is a Spark aggregate over the held-out rows. Training rows
-never reach the driver.
+key, sorted within shards for repeatability and checkpointed once. Each row
+belongs to one synchronisation round of an epoch. A round broadcasts the
+current parameters, every shard runs mini-batch Adam over its rows of that round
+inside ``mapInPandas``, and the shards' parameters, batch-norm statistics and
+Adam moments are averaged by row count, also in tasks, so the driver receives one
+set of parameters. Shards and rounds follow from the number of rows alone: the
+same data gives the same network on any cluster. Validation loss is a Spark
+aggregate over the held-out rows.
 
 Prediction is an Arrow-batched pandas UDF over broadcast parameters.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,8 +33,7 @@ DEFAULT_BATCH, MIN_BATCH, MAX_BATCH = 8, 2, 128
 PATIENCE = 6
 SEED = 42
 # Shards hold about this many rows. Averaging many small shards once per
-# epoch slows convergence, so small training sets use few shards; large
-# ones spread over up to the cluster's default parallelism.
+# epoch slows convergence, so small training sets use few shards.
 ROWS_PER_SHARD = 50_000
 # With several shards, parameters are averaged after at most this many local
 # mini-batch steps (several synchronisation rounds per epoch), which keeps
@@ -59,9 +60,10 @@ def _standardized(scaling: list[tuple[float, float]]) -> Column:
                      for i, (m, s) in enumerate(scaling)])
 
 
-def shard_rows(split: DataFrame, scaling, keys: list[str], shards: int) -> DataFrame:
+def shard_rows(split: DataFrame, scaling, keys: list[str], shards: int, rounds: int, seed: int) -> DataFrame:
     """Standardised rows, one shard per partition, written once to the checkpoint folder."""
-    rows = (split.select(*keys, _standardized(scaling).alias("x"), "label", "split")
+    rows = (split.select(*keys, _standardized(scaling).alias("x"), "label", "split",
+                         F.pmod(F.xxhash64(F.lit(seed), *keys), F.lit(rounds)).alias("round"))
             .repartition(shards, *keys)
             .sortWithinPartitions(*keys)
             .withColumn("shard", F.spark_partition_id()))
@@ -69,13 +71,13 @@ def shard_rows(split: DataFrame, scaling, keys: list[str], shards: int) -> DataF
 
 
 _STEP_SCHEMA = "shard int, n long, loss_sum double, state binary"
-_EVAL_SCHEMA = "n long, sse double"
+_EVAL_SCHEMA = "n long, sse double, sse_mean double"
 
 
-def _train_round(flat_bc, like, epoch: int, rnd: int, rounds: int, batch_size: int, seed: int):
+def _train_round(flat_bc, like, epoch: int, rnd: int, batch_size: int, seed: int):
+    """Train on one shard's rows of a round; ``state`` comes back times the number of rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frames = [b[b["split"] == "train"] for b in batches]
-        frames = [f for f in frames if len(f)]
+        frames = [f for f in batches if len(f)]
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
@@ -83,46 +85,59 @@ def _train_round(flat_bc, like, epoch: int, rnd: int, rounds: int, batch_size: i
         state = mlp.unpack(np.asarray(flat_bc.value), like)
         params = {k: state[k] for k in mlp.TRAINABLE + mlp.STATISTICS}
         adam = {k: v for k, v in state.items() if k not in params}
-        order = np.random.default_rng([seed, epoch, shard]).permutation(len(pdf))
-        part = np.array_split(order, rounds)[rnd]
-        x = np.stack(pdf["x"].to_numpy())[part]
-        y = pdf["label"].to_numpy(dtype=float)[part]
+        x = np.stack(pdf["x"].to_numpy())
+        y = pdf["label"].to_numpy(dtype=float)
         rng = np.random.default_rng([seed, epoch, shard, rnd + 1])
         loss_sum, n = mlp.train_shard(params, adam, x, y, batch_size, rng)
-        out = mlp.pack({**params, **adam}).astype(np.float64).tobytes()
+        out = (n * mlp.pack({**params, **adam}).astype(np.float64)).tobytes()
         yield pd.DataFrame({"shard": [shard], "n": [n], "loss_sum": [loss_sum], "state": [out]})
     return run
 
 
-def _evaluate(flat_bc, like):
+def _add_states(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    shard, n, loss_sum, total = None, 0, 0.0, None
+    for b in batches:
+        for row in b.itertuples(index=False):
+            state = np.frombuffer(row.state, dtype=np.float64)
+            total = state.copy() if total is None else total + state
+            shard, n, loss_sum = row.shard, n + row.n, loss_sum + row.loss_sum
+    if total is not None:
+        yield pd.DataFrame({"shard": [shard], "n": [n], "loss_sum": [loss_sum], "state": [total.tobytes()]})
+
+
+def _average(steps: DataFrame, shards: int) -> tuple[np.ndarray, float, int] | None:
+    """Mean state by row count, loss sum and rows; tasks add the shards up in a fixed order."""
+    for tasks in ([math.isqrt(shards), 1] if shards > 1 else []):
+        steps = (steps.repartition(tasks, "shard").sortWithinPartitions("shard")
+                 .mapInPandas(_add_states, _STEP_SCHEMA))
+    rows = steps.collect()      # one row, or none without rows in this round
+    if not rows:
+        return None
+    row = rows[0]
+    return np.frombuffer(row.state, dtype=np.float64) / row.n, row.loss_sum, row.n
+
+
+def _evaluate(flats_bc, like):
+    """Squared errors of each state over the held-out rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = None
         for b in batches:
-            b = b[b["split"] == "validation"]
-            if not len(b):
-                continue
-            if state is None:
-                state = mlp.unpack(np.asarray(flat_bc.value), like)
-            pred = mlp.predict(state, np.stack(b["x"].to_numpy()))
-            err = pred - b["label"].to_numpy(dtype=float)
-            yield pd.DataFrame({"n": [len(b)], "sse": [float(np.sum(err ** 2))]})
+            if len(b):
+                x, y = np.stack(b["x"].to_numpy()), b["label"].to_numpy(dtype=float)
+                sse = [float(np.sum((mlp.predict(mlp.unpack(flat, like), x) - y) ** 2)) for flat in flats_bc.value]
+                yield pd.DataFrame({"n": [len(b)], "sse": [sse[0]], "sse_mean": [sse[1]]})
     return run
 
 
-def _average(rows) -> tuple[np.ndarray, float, int]:
-    total = sum(r.n for r in rows)
-    flat = sum(np.frombuffer(r.state, dtype=np.float64) * (r.n / total) for r in rows)
-    return flat, sum(r.loss_sum for r in rows) / total, total
-
-
 def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel | None = None,
                 epochs: int = DEFAULT_EPOCHS, batch_size: int = DEFAULT_BATCH,
                 patience: int = PATIENCE, seed: int = SEED, shards: int | None = None,
                 rounds_per_epoch: int | None = None) -> NetworkModel:
     """Train (or continue training) on rows with ``features``, ``label`` and ``split``.
 
-    Early stopping watches validation loss with ``patience`` and the best
-    epoch's parameters are kept.
+    Early stopping watches validation loss with ``patience``. Each epoch's
+    parameters and their mean over all epochs so far are judged, and the best
+    are kept; the mean is steadier on small training sets. ``history`` holds the
+    losses of the epochs themselves.
     """
     if not MIN_EPOCHS <= epochs <= MAX_EPOCHS:
         raise ValueError(f"epochs must lie in [{MIN_EPOCHS}, {MAX_EPOCHS}]")
@@ -133,11 +148,11 @@ def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel |
     ship_package(spark)
     n_total = split.count()
     if not shards:
-        shards = max(1, min(sc.defaultParallelism, -(-n_total // ROWS_PER_SHARD)))
-    data = shard_rows(split, scaling, keys, shards)
+        shards = max(1, -(-n_total // ROWS_PER_SHARD))
     if rounds_per_epoch is None:
         per_shard = -(-n_total // shards)
         rounds_per_epoch = 1 if shards == 1 else max(1, -(-per_shard // (batch_size * LOCAL_STEPS)))
+    data = shard_rows(split, scaling, keys, shards, rounds_per_epoch, seed)
     if init is None:
         params = mlp.init_params(len(scaling), seed)
         # The output starts at the mean training label, so the first epochs
@@ -150,26 +165,29 @@ def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel |
     flat = mlp.pack({**params, **adam})
     like = mlp.shapes({**params, **adam})
     history, best, best_flat, wait = [], np.inf, flat, 0
+    mean_flat = np.zeros_like(flat)
     for epoch in range(1, epochs + 1):
         loss_sum, n_seen = 0.0, 0
         for rnd in range(rounds_per_epoch):
             bc = sc.broadcast(flat)
-            rows = data.mapInPandas(_train_round(bc, like, epoch, rnd, rounds_per_epoch,
-                                                 batch_size, seed), _STEP_SCHEMA).collect()
+            rows = data.filter((F.col("split") == "train") & (F.col("round") == rnd))
+            step = _average(rows.mapInPandas(_train_round(bc, like, epoch, rnd, batch_size, seed),
+                                             _STEP_SCHEMA), shards)
             bc.unpersist()
-            if not rows:
-                raise ValueError("no training rows")
-            flat, mean_loss, n = _average(rows)
-            loss_sum += mean_loss * n
-            n_seen += n
-        bc = sc.broadcast(flat)
-        ev = data.mapInPandas(_evaluate(bc, like), _EVAL_SCHEMA).agg(
-            F.sum("n").alias("n"), F.sum("sse").alias("sse")).first()
+            if step is not None:
+                flat, loss_sum, n_seen = step[0], loss_sum + step[1], n_seen + step[2]
+        if not n_seen:
+            raise ValueError("no training rows")
+        mean_flat = mean_flat + (flat - mean_flat) / epoch
+        bc = sc.broadcast([flat, mean_flat])
+        ev = data.filter("split = 'validation'").mapInPandas(_evaluate(bc, like), _EVAL_SCHEMA).agg(
+            F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("sse_mean").alias("sse_mean")).first()
         bc.unpersist()
-        val_loss = float(ev.sse / ev.n) if ev.n else float("nan")
-        history.append((epoch, loss_sum / n_seen, val_loss))
-        if val_loss < best:
-            best, best_flat, wait = val_loss, flat, 0
+        losses = [float(ev.sse / ev.n), float(ev.sse_mean / ev.n)] if ev.n else [float("nan")] * 2
+        history.append((epoch, loss_sum / n_seen, losses[0]))
+        if min(losses) < best:
+            best, wait = min(losses), 0
+            best_flat = flat if losses[0] <= losses[1] else mean_flat
         else:
             wait += 1
             if wait >= patience:

@@ -2,9 +2,9 @@
 
 A model set is one folder per version (named by the history batch that
 triggered it) holding the network parameters and optimiser state, the
-feature scaling, and the two tree models. A ``manifest`` written last marks
-the set complete; a set without it is never loaded, so a crash half-way
-through saving leaves the previous version in charge.
+feature scaling, and the two tree models. A ``manifest`` written last lists
+the parts; a set without it, or one that lost a part since, is never loaded,
+so a crash half-way through saving leaves the previous version in charge.
 """
 
 from __future__ import annotations
@@ -27,6 +27,11 @@ _ARRAYS = T.StructType([
     T.StructField("values", T.ArrayType(T.DoubleType())),
 ])
 
+PARTS = ("boosted", "forest", "network", "scaler")
+
+VERSIONS_SCHEMA = ("batch_id long, version string, saved_ts timestamp_ntz, parts array<string>, "
+                   "complete boolean, n_rows long")
+
 LOG_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("run_ts", T.TimestampNTZType()),
@@ -64,10 +69,32 @@ def complete_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
-def latest_version(spark: SparkSession, root: str, before: int | None = None) -> int | None:
-    """The newest complete version, optionally only those older than ``before``."""
-    versions = [v for v in complete_versions(spark, root) if before is None or v < before]
-    return versions[-1] if versions else None
+def parts_found(spark: SparkSession, path: str) -> list[str]:
+    """The parts of a set whose files exist."""
+    return [part for part in PARTS if exists(spark, f"{path}/{part}")]
+
+
+def latest_version(spark: SparkSession, root: str, before: int | None = None,
+                   needs: tuple[str, ...] = ()) -> int | None:
+    """The newest version that lost no part and has those in ``needs``, optionally only one older than ``before``."""
+    for version in reversed(complete_versions(spark, root)):
+        if before is None or version < before:
+            path = version_path(root, version)
+            found = set(parts_found(spark, path))
+            if found.issuperset(needs) and found.issuperset(read_manifest(spark, path)["parts"]):
+                return version
+    return None
+
+
+def list_versions(spark: SparkSession, root: str) -> DataFrame:
+    """One row per saved set; ``complete`` means that all four parts are there."""
+    rows = []
+    for version in complete_versions(spark, root):      # one small file per training run
+        path = version_path(root, version)
+        manifest, parts = read_manifest(spark, path), parts_found(spark, path)
+        saved = dt.datetime.fromisoformat(manifest["saved"]).replace(tzinfo=None)
+        rows.append((version, path.rsplit("/", 1)[1], saved, parts, len(parts) == len(PARTS), manifest["n_rows"]))
+    return spark.createDataFrame(rows, VERSIONS_SCHEMA)
 
 
 def _network_frame(spark: SparkSession, model: NetworkModel) -> DataFrame:
@@ -75,19 +102,20 @@ def _network_frame(spark: SparkSession, model: NetworkModel) -> DataFrame:
     for group, arrays in (("params", model.params), ("adam", model.adam)):
         for name, arr in arrays.items():
             rows.append((group, name, list(arr.shape), [float(v) for v in arr.ravel()]))
-    rows.append(("scaling", "mean", [len(model.scaling)], [m for m, _ in model.scaling]))
-    rows.append(("scaling", "scale", [len(model.scaling)], [s for _, s in model.scaling]))
     return spark.createDataFrame(rows, _ARRAYS)
 
 
 def save_model_set(spark: SparkSession, root: str, version: int, network: NetworkModel | None,
-                   forest=None, boosted=None) -> str:
+                   forest=None, boosted=None, n_rows: int | None = None) -> str:
     """Write every part, then the manifest. Re-saving a version replaces it."""
     path = version_path(root, version)
     parts = []
     if network is not None:
         _network_frame(spark, network).coalesce(1).write.mode("overwrite").parquet(f"{path}/network")
-        parts.append("network")
+        spark.createDataFrame([(i, float(m), float(s)) for i, (m, s) in enumerate(network.scaling)],
+                              "position int, mean double, scale double") \
+            .coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
+        parts += ["network", "scaler"]
     if forest is not None:
         forest.write().overwrite().save(f"{path}/forest")
         parts.append("forest")
@@ -96,7 +124,7 @@ def save_model_set(spark: SparkSession, root: str, version: int, network: Networ
         parts.append("boosted")
     manifest = {"version": version, "parts": parts,
                 "saved": dt.datetime.now(dt.timezone.utc).isoformat(),
-                "n_rows": network.n_rows if network is not None else None}
+                "n_rows": n_rows if n_rows is not None or network is None else network.n_rows}
     spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1) \
         .write.mode("overwrite").text(f"{path}/manifest")
     return path
@@ -109,10 +137,10 @@ def read_manifest(spark: SparkSession, path: str) -> dict:
 def load_network(spark: SparkSession, path: str) -> NetworkModel | None:
     if "network" not in read_manifest(spark, path)["parts"]:
         return None
-    groups: dict[str, dict[str, np.ndarray]] = {"params": {}, "adam": {}, "scaling": {}}
+    groups: dict[str, dict[str, np.ndarray]] = {"params": {}, "adam": {}}
     for r in spark.read.parquet(f"{path}/network").collect():   # one row per weight array
         groups[r.group][r.name] = np.array(r["values"], dtype=float).reshape(r.shape)
-    scaling = list(zip(groups["scaling"]["mean"].tolist(), groups["scaling"]["scale"].tolist()))
+    scaling = [(r.mean, r.scale) for r in spark.read.parquet(f"{path}/scaler").orderBy("position").collect()]
     return NetworkModel(groups["params"], groups["adam"], scaling)
 
 

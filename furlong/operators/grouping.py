@@ -14,12 +14,15 @@ hot groups take another route:
   over many tasks: each task numbers its slice, and the slice offsets
   (one row per group and task) are summed and broadcast back.
 
+Jobs of several per-group steps split their rows once: ``per_group`` runs all
+steps on the ordinary groups and on the oversized ones, and unites the results.
+
 The threshold is the session setting ``furlong.hotGroupRows``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,11 +34,15 @@ DEFAULT_HOT_ROWS = 2_000_000
 
 
 class HotGroups:
-    """Keys of the groups too large for a single window task."""
+    """Keys of the groups too large for a single window task.
+
+    ``only`` says that the rows at hand are all of such groups.
+    """
 
-    def __init__(self, keys: Sequence[str], rows: list):
+    def __init__(self, keys: Sequence[str], rows: list, only: bool = False):
         self.keys = list(keys)
         self.rows = rows
+        self.only = only
 
     def __bool__(self) -> bool:
         return bool(self.rows)
@@ -60,15 +67,32 @@ def find_hot_groups(df: DataFrame, keys: Sequence[str],
     return HotGroups(keys, [tuple(r) for r in rows])
 
 
-def split_hot(df: DataFrame, hot: HotGroups) -> tuple[DataFrame, DataFrame | None]:
-    """Rows of ordinary groups, and rows of hot groups (None when there are none)."""
+def split_hot(df: DataFrame, hot: HotGroups) -> tuple[DataFrame | None, DataFrame | None]:
+    """Rows of ordinary groups, and rows of hot groups (None where there are none)."""
     if not hot:
         return df, None
+    if hot.only:
+        return None, df
     keys_df = F.broadcast(hot.frame(df))
     return (df.join(keys_df, hot.keys, "left_anti"),
             df.join(keys_df, hot.keys, "left_semi"))
 
 
+def per_group(df: DataFrame, keys: Sequence[str], hot: HotGroups | None,
+              steps: Callable[[DataFrame, HotGroups], DataFrame]) -> DataFrame:
+    """Run ``steps(rows, hot)`` on the ordinary and on the oversized groups, splitting the rows once."""
+    hot = hot if hot is not None else find_hot_groups(df, keys)
+    if not hot or hot.only:
+        return steps(df, hot)
+    normal, large = split_hot(df, hot)
+    return steps(normal, HotGroups(keys, [])).unionByName(steps(large, HotGroups(keys, hot.rows, only=True)))
+
+
+def _united(parts: list[DataFrame | None]) -> DataFrame:
+    first, *more = [p for p in parts if p is not None]
+    return first.unionByName(more[0]) if more else first
+
+
 def _hot_row_number(df: DataFrame, keys: list[str], order: list[Column],
                     out: str, out_type: str = "int") -> DataFrame:
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -98,12 +122,13 @@ def with_group_stats(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column]
     hot = hot if hot is not None else find_hot_groups(df, keys)
     normal, hot_rows = split_hot(df, hot)
     w = Window.partitionBy(*keys)
-    out = normal.withColumns({name: agg.over(w) for name, agg in aggs.items()})
+    if normal is not None:
+        normal = normal.withColumns({name: agg.over(w) for name, agg in aggs.items()})
     if hot_rows is not None:
         stats = hot_rows.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()])
         # One row per hot group: bounded by the hot-group list.
-        out = out.unionByName(hot_rows.join(F.broadcast(stats), keys))
-    return out
+        hot_rows = hot_rows.join(F.broadcast(stats), keys)
+    return _united([normal, hot_rows])
 
 
 def with_extremes(df: DataFrame, keys: Sequence[str], value: str, lo: str, hi: str,
@@ -118,11 +143,11 @@ def with_row_number(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     keys, order = list(keys), list(order)
     hot = hot if hot is not None else find_hot_groups(df, keys)
     normal, hot_rows = split_hot(df, hot)
-    numbered = normal.withColumn(
-        out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    if normal is not None:
+        normal = normal.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     if hot_rows is not None:
-        numbered = numbered.unionByName(_hot_row_number(hot_rows, keys, order, out))
-    return numbered
+        hot_rows = _hot_row_number(hot_rows, keys, order, out)
+    return _united([normal, hot_rows])
 
 
 def min_max_scale(value: str, lo: str, hi: str, constant: Column) -> Column:

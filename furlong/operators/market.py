@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from furlong.operators.cards import favourite_score
-from furlong.operators.grouping import (HotGroups, find_hot_groups, min_max_scale,
-                                        with_extremes, with_row_number)
+from furlong.operators.grouping import (HotGroups, min_max_scale, per_group, with_group_stats,
+                                        with_row_number)
 
 DEFAULT_ML_WEIGHT = 0.6
 
@@ -22,27 +22,33 @@ DEFAULT_ML_WEIGHT = 0.6
 def market_score(runners: DataFrame, keys: Sequence[str] = ("race_id",),
                  hot: HotGroups | None = None) -> DataFrame:
     """Favourite score min-max scaled within the group (constant: raw value kept)."""
-    keys = list(keys)
-    df = favourite_score(runners)
-    df = with_extremes(df, keys, "fav_score", "_lo", "_hi", hot)
-    return (df.withColumn("market_score",
-                          min_max_scale("fav_score", "_lo", "_hi", F.col("fav_score")))
-            .drop("_lo", "_hi"))
+    return scale_scores(favourite_score(runners), {"market_score": ("fav_score", "keep")}, keys, hot)
 
 
-def normalize_scores(df: DataFrame, value: str, out: str, constant: str,
-                     keys: Sequence[str] = ("race_id",),
-                     hot: HotGroups | None = None) -> DataFrame:
-    """Min-max scale ``value`` within the group.
+def scale_scores(df: DataFrame, scores: dict[str, tuple[str, str]], keys: Sequence[str] = ("race_id",),
+                 hot: HotGroups | None = None) -> DataFrame:
+    """Min-max scale several values within the group, in one pass.
 
-    ``constant`` says what a constant group gets: ``"keep"`` keeps the raw
-    value (tree predictions), ``"zero"`` gives 0 (network predictions).
+    ``scores`` gives for each new column the value to scale and what a
+    constant group gets: ``"keep"`` keeps the raw value (odds, tree
+    predictions), ``"zero"`` gives 0 (network predictions).
     """
-    if constant not in ("keep", "zero"):
+    if any(constant not in ("keep", "zero") for _, constant in scores.values()):
         raise ValueError("constant must be 'keep' or 'zero'")
-    fallback = F.col(value) if constant == "keep" else F.lit(0.0)
-    scaled = with_extremes(df, list(keys), value, "_lo", "_hi", hot)
-    return scaled.withColumn(out, min_max_scale(value, "_lo", "_hi", fallback)).drop("_lo", "_hi")
+    values = {value for value, _ in scores.values()}
+    ends = {f"_min_{v}": F.min(v) for v in values} | {f"_max_{v}": F.max(v) for v in values}
+    return (with_group_stats(df, list(keys), ends, hot)
+            .withColumns({out: min_max_scale(value, f"_min_{value}", f"_max_{value}",
+                                             F.col(value) if constant == "keep" else F.lit(0.0))
+                          for out, (value, constant) in scores.items()})
+            .drop(*ends))
+
+
+def normalize_scores(df: DataFrame, value: str, out: str, constant: str,
+                     keys: Sequence[str] = ("race_id",),
+                     hot: HotGroups | None = None) -> DataFrame:
+    """Min-max scale one ``value`` within the group (see ``scale_scores``)."""
+    return scale_scores(df, {out: (value, constant)}, keys, hot)
 
 
 def blend_scores(df: DataFrame, ml_weight: float = DEFAULT_ML_WEIGHT) -> DataFrame:
@@ -80,12 +86,11 @@ def market_ranking(runners: DataFrame, keys: Sequence[str] = ("race_id",),
     ``hot`` may be found on the raw cards (a superset is fine), which saves
     a pass over the de-duplicated runners.
     """
-    keys = list(keys)
-    hot = hot if hot is not None else find_hot_groups(runners, keys)
-    df = market_score(runners, keys, hot)
-    df = df.withColumns({"ml_score": F.lit(0.0), "dl_score": F.lit(0.0)})
-    df = blend_scores(df, 0.0)
-    return rank_runners(df, keys, "score_final", tie, hot=hot)
+    def ranked(rows: DataFrame, hot: HotGroups) -> DataFrame:
+        df = market_score(rows, keys, hot).withColumns({"ml_score": F.lit(0.0), "dl_score": F.lit(0.0)})
+        return rank_runners(blend_scores(df, 0.0), keys, "score_final", tie, hot=hot)
+
+    return per_group(runners, list(keys), hot, ranked)
 
 
 def top_ranked(ranked: DataFrame, k: int = 3) -> DataFrame:

@@ -6,9 +6,12 @@ session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.functions.parsing import trim_ws
 from furlong.operators import cards as C
 from furlong.plans.market import RANKED_COLUMNS, ranked_by_market
 from furlong.schema import NEW_CARD_ROW_KEY
@@ -52,6 +55,60 @@ def page_extraction_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PG.page_status(extract_pages_once(spark, read_table(spark, tables_dir, "race_pages"), folder))
 
 
+def intake_failures(uploads: DataFrame, pages: DataFrame) -> DataFrame:
+    """Every upload that can't be read and every page without runner rows, with the reason."""
+    rejected = (U.upload_status(U.parse_uploads(uploads)).filter(F.col("status") == "rejected")
+                .join(uploads, "upload_id"))
+    blank = trim_ws(F.replace("content", F.lit("\ufeff"), F.lit(""))) == ""
+    missing = F.regexp_extract("reason", f"^{U.MISSING_COLUMNS}(.*)$", 1)
+    from_uploads = rejected.select(
+        F.lit("upload").alias("source"), F.col("upload_id").alias("source_id"), F.col("file_name").alias("name"),
+        F.col("uploaded_ts").alias("received_ts"),
+        F.when(F.coalesce(blank, F.lit(True)), "empty").when(missing != "", "missing_columns").otherwise("unreadable").alias("reason"),
+        F.when(~blank, F.nullif(missing, F.lit(""))).alias("detail"))
+    failed = PG.page_status(PG.extract_pages(pages)).filter(F.col("status") != "ok").join(pages, "page_id")
+    from_pages = failed.select(
+        F.lit("page").alias("source"), F.col("page_id").alias("source_id"), F.col("url").alias("name"),
+        F.col("fetched_ts").alias("received_ts"), F.col("status").alias("reason"),
+        F.when(F.col("status") == "http_error", F.col("http_status").cast("string")).alias("detail"))
+    return from_uploads.unionByName(from_pages)
+
+
+def quarantine_report(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Take in all uploads and pages, and report what failed under a run id of its own.
+
+    With a ``folder``, the report joins those of earlier runs there; all are returned.
+    """
+    folder = folder or f"{run_folder(spark, 'intake')}/quarantine"
+    failures = intake_failures(read_table(spark, tables_dir, "card_uploads"), read_table(spark, tables_dir, "race_pages"))
+    report = failures.select(F.lit(f"run-{uuid.uuid4().hex}").alias("run_id"), "*")
+    report.write.mode("append").parquet(folder)
+    return spark.read.schema(report.schema).parquet(folder)
+
+
+def compact_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The history without copies that repeated uploads left, written as a new table.
+
+    Rows that agree in all but ingest time and batch are copies. The earliest stays, with the
+    number of ``copies``. Copies merge inside tasks before the shuffle.
+    """
+    history = read_table(spark, tables_dir, "card_history")
+    content = [c for c in history.columns if c not in ("source_ts", "batch_id")]
+    compacted = (history.groupBy(*content)
+                 .agg(F.min(F.struct("source_ts", "batch_id")).alias("_first"), F.count(F.lit(1)).alias("copies"))
+                 .select(*content, "_first.*", "copies"))
+    path = f"{run_folder(spark, 'history')}/compacted"
+    compacted.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+COMPACT_HISTORY_SQL = """
+SELECT race_id, runner_id, name, draw, odds, weight, form, age_sex, placement, rank, jockey,
+       min({'ts': source_ts, 'b': batch_id}).ts AS source_ts, min({'ts': source_ts, 'b': batch_id}).b AS batch_id,
+       CAST(count(*) AS BIGINT) AS copies
+FROM card_history GROUP BY ALL"""
+
+
 def append_history(spark: SparkSession, tables_dir: str, batch_id: int | None = None,
                    ts=None) -> DataFrame:
     """Append the new cards to the history as one batch; returns the whole history.

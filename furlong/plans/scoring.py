@@ -23,8 +23,9 @@ the training log and the ranked output (partitioned by batch).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,14 +36,18 @@ from furlong.ml import trees as TR
 from furlong.operators import cards as C
 from furlong.operators import labels as L
 from furlong.operators import market as M
-from furlong.operators.grouping import find_hot_groups, global_row_number
+from furlong.operators.grouping import per_group
 from furlong.schema import HISTORY_ROW_KEY, NEW_CARD_ROW_KEY
-from furlong.session import run_folder
+from furlong.session import materialize, run_folder
+from furlong.sources import card_files as CF
+from furlong.sources import exports as X
 from furlong.sources import history as H
 from furlong.sources import pages as PG
 from furlong.sources import uploads as U
 from furlong.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 TRAINING_ORDER = ["source_ts", "batch_id", "runner_id"]
 SCORED_COLUMNS = ["market_score", "ml_score", "dl_score", "score_final", "race_rank"]
 
@@ -76,6 +81,9 @@ class TrainedModels:
     network: NN.NetworkModel | None = None
     version_path: str | None = None
     n_rows: int = 0
+    # By model: trained, skipped or failed, and the cause of a failure.
+    outcomes: dict[str, tuple[str, str | None]] = field(
+        default_factory=lambda: dict.fromkeys(("forest", "boosted", "network"), ("skipped", None)))
 
 
 def training_rows(history: DataFrame) -> DataFrame:
@@ -90,84 +98,97 @@ def scaling_of(train: DataFrame) -> list[tuple[float, float]]:
     return [(r.mean, r.scale) for r in L.standardize_stats(train).orderBy("position").collect()]
 
 
-def fit_trees(train: DataFrame) -> tuple[object, object]:
-    return TR.fit_forest(train), TR.fit_boosted(train)
-
-
 def fit_network_on(train: DataFrame, init: NN.NetworkModel | None, epochs: int,
                    batch_size: int) -> NN.NetworkModel:
     split = L.validation_split(train, TRAINING_ORDER)
     return NN.fit_network(split, scaling_of(train), HISTORY_ROW_KEY, init, epochs, batch_size)
 
 
+def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_network: bool = True,
+               epochs: int = NN.DEFAULT_EPOCHS, batch_size: int = NN.DEFAULT_BATCH) -> TrainedModels:
+    """Fit all models on the training rows; below four rows they are skipped.
+
+    A model whose training raises an error, or that predicts anything but finite numbers on
+    its training rows, is left out and reported as failed; the others stay.
+    """
+    out = TrainedModels(n_rows=train.count())
+    if out.n_rows < L.MIN_TRAINING_ROWS:
+        return out
+    fits = {"forest": (TR.fit_forest, train), "boosted": (TR.fit_boosted, train)}
+    if enable_network:
+        fits["network"] = (fit_network_on, train, init, epochs, batch_size)
+    # The fits are independent Spark jobs; submitted together, the
+    # boosted trees' many small stages leave room for the other two.
+    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+        running = {name: pool.submit(*call) for name, call in fits.items()}
+    for name, fit in running.items():
+        try:
+            model = fit.result()
+            predicted = (train.withColumn("_p", NN.predict_column(train.sparkSession, model)) if name == "network"
+                         else TR.predict(model, train, "_p"))
+            # NULL and NaN fail the comparison too.
+            if predicted.filter(~F.coalesce(F.abs("_p") < float("inf"), F.lit(False))).isEmpty():
+                setattr(out, name, model)
+                out.outcomes[name] = ("trained", None)
+            else:
+                out.outcomes[name] = ("failed", "predictions are not finite numbers")
+        except Exception as error:
+            out.outcomes[name] = ("failed", f"{type(error).__name__}: {error}"[:500])
+        if out.outcomes[name][0] == "failed":
+            logger.warning("training of the %s failed, it scores 0: %s", name, out.outcomes[name][1])
+    return out
+
+
 def train_models(spark: SparkSession, history: DataFrame, state: ScoringState, batch_id: int,
                  enable_network: bool = True, epochs: int = NN.DEFAULT_EPOCHS,
                  batch_size: int = NN.DEFAULT_BATCH) -> TrainedModels:
     """Retrain all models on the history and save them as version ``batch_id``."""
-    train = training_rows(history)
-    n_rows = train.count()
-    if n_rows < L.MIN_TRAINING_ROWS:
-        return TrainedModels()
-    out = TrainedModels(n_rows=n_rows)
     init = None
     if enable_network:
-        previous = S.latest_version(spark, state.models, before=batch_id)
+        previous = S.latest_version(spark, state.models, before=batch_id, needs=("network", "scaler"))
         init = S.load_network(spark, S.version_path(state.models, previous)) if previous is not None else None
-    # The three fits are independent Spark jobs; submitted together, the
-    # boosted trees' many small stages leave room for the other two.
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        forest = pool.submit(TR.fit_forest, train)
-        boosted = pool.submit(TR.fit_boosted, train)
-        network = pool.submit(fit_network_on, train, init, epochs, batch_size) if enable_network else None
-        try:
-            out.forest, out.boosted = forest.result(), boosted.result()
-        except Exception:   # a failed fit leaves the trees out; their score is 0
-            out.forest = out.boosted = None
-        if network is not None:
-            try:
-                out.network = network.result()
-            except Exception:   # a failed run scores 0 and logs nothing
-                out.network = None
-    out.version_path = S.save_model_set(spark, state.models, batch_id, out.network,
-                                        out.forest, out.boosted)
+    out = fit_models(training_rows(history), init, enable_network, epochs, batch_size)
+    if out.n_rows >= L.MIN_TRAINING_ROWS:
+        out.version_path = S.save_model_set(spark, state.models, batch_id, out.network, out.forest, out.boosted,
+                                            out.n_rows)
     if out.network is not None:
-        S.append_training_log(spark, state.log, batch_id, n_rows, out.network.last_loss,
-                              out.version_path)
+        S.append_training_log(spark, state.log, batch_id, out.n_rows, out.network.last_loss, out.version_path)
     return out
 
 
 def score_runners(runners: DataFrame, models: TrainedModels, race: list[str], tie: list[str],
                   ml_weight: float = M.DEFAULT_ML_WEIGHT, hot=None) -> DataFrame:
-    """Market, tree and network scores of valid runners, blended and ranked per race."""
-    spark = runners.sparkSession
-    hot = hot if hot is not None else find_hot_groups(runners, race)
-    df = C.assemble_features(runners)
-    if models.forest is not None and models.boosted is not None:
-        df = TR.predict(models.forest, df, "_p_forest")
-        df = TR.predict(models.boosted, df, "_p_boosted")
-        df = df.withColumn("_p", F.lit(0.5) * F.col("_p_forest") + F.lit(0.5) * F.col("_p_boosted"))
-        df = M.normalize_scores(df, "_p", "ml_score", "keep", race, hot)
-    else:
-        df = df.withColumn("ml_score", F.lit(0.0))
-    if models.network is not None:
-        df = df.withColumn("_q", NN.predict_column(spark, models.network))
-        df = M.normalize_scores(df, "_q", "dl_score", "zero", race, hot)
-    else:
-        df = df.withColumn("dl_score", F.lit(0.0))
-    df = M.market_score(df, race, hot)
-    df = M.blend_scores(df, ml_weight)
-    df = M.rank_runners(df, race, "score_final", tie, hot=hot)
-    return df.drop(*[c for c in df.columns if c.startswith("_p") or c == "_q"])
-
+    """Market, tree and network scores of valid runners, blended and ranked per race.
 
-def saved_models(spark: SparkSession, state: ScoringState, before: int) -> TrainedModels:
-    """The newest complete model set saved before batch ``before`` (empty if none)."""
-    version = S.latest_version(spark, state.models, before=before)
+    The tree score is the mean of both trees' predictions; a missing model counts as 0.
+    """
+    def scored(rows: DataFrame, hot) -> DataFrame:
+        df = C.favourite_score(C.assemble_features(rows))
+        scores = {"market_score": ("fav_score", "keep"), "ml_score": ("_trees", "keep"), "dl_score": ("_network", "zero")}
+        trees = F.lit(0.0)
+        for name in ("forest", "boosted"):
+            if getattr(models, name) is not None:
+                df = TR.predict(getattr(models, name), df, f"_{name}")
+                trees = trees + F.lit(0.5) * F.col(f"_{name}")
+        network = F.lit(0.0) if models.network is None else NN.predict_column(rows.sparkSession, models.network)
+        df = df.withColumns({"_trees": trees, "_network": network}).drop("_forest", "_boosted")
+        if hot:     # an oversized race's rows are read twice below
+            df = materialize(df)
+        df = M.scale_scores(df, scores, race, hot).drop("_trees", "_network")
+        return M.rank_runners(M.blend_scores(df, ml_weight), race, "score_final", tie, hot=hot)
+
+    return per_group(runners, race, hot, scored)
+
+
+def saved_models(spark: SparkSession, state: ScoringState, before: int, enable_network: bool = True) -> TrainedModels:
+    """The newest model set saved before batch ``before`` that has the models asked for (empty if none)."""
+    needs = S.PARTS if enable_network else ("boosted", "forest")
+    version = S.latest_version(spark, state.models, before=before, needs=needs)
     if version is None:
         return TrainedModels()
     path = S.version_path(state.models, version)
     forest, boosted = S.load_trees(spark, path)
-    return TrainedModels(forest, boosted, S.load_network(spark, path), path)
+    return TrainedModels(forest, boosted, S.load_network(spark, path) if enable_network else None, path)
 
 
 def write_ranked(spark: SparkSession, ranked: DataFrame, path: str, batch_id: int) -> DataFrame:
@@ -202,10 +223,9 @@ def score_cards(spark: SparkSession, cards: DataFrame, base_history: DataFrame |
     if retrain:
         models = train_models(spark, history, state, batch_id, enable_network, epochs, batch_size)
     else:
-        models = saved_models(spark, state, batch_id)
-        if not enable_network:
-            models.network = None
-    runners = C.valid(C.with_features(distinct))
+        models = saved_models(spark, state, batch_id, enable_network)
+    # The batch as written, so the cards aren't read and de-duplicated again.
+    runners = C.valid(C.with_features(history.filter(F.col("batch_id") == batch_id).select(*cards.columns)))
     ranked = score_runners(runners, models, race, tie, ml_weight)
     return write_ranked(spark, ranked, state.ranked, batch_id)
 
@@ -215,58 +235,81 @@ def score_cards(spark: SparkSession, cards: DataFrame, base_history: DataFrame |
 RACE_OUTPUT = ["race_id", "runner_id", "name", "odds", *SCORED_COLUMNS[:-1], "race_rank"]
 
 
+def ranked_races(spark: SparkSession, tables_dir: str, state: ScoringState) -> DataFrame:
+    return score_cards(spark, read_table(spark, tables_dir, "race_cards"),
+                       read_table(spark, tables_dir, "card_history"), state)
+
+
 def score_races(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every new race card against a fresh service state."""
-    state = ScoringState(run_folder(spark, "scoring"))
-    ranked = score_cards(spark, read_table(spark, tables_dir, "race_cards"),
-                         read_table(spark, tables_dir, "card_history"), state)
-    return ranked.select(*RACE_OUTPUT)
+    return ranked_races(spark, tables_dir, ScoringState(run_folder(spark, "scoring"))).select(*RACE_OUTPUT)
+
 
+REPORT_COLUMNS = ["race_id", "race_rank", "runner_id", "name", "odds", "draw", "weight", "weight_kg",
+                  "market_score", "ml_score", "dl_score", "score"]
 
-def _append_per_source(spark: SparkSession, cards: DataFrame, source: str, base: DataFrame,
-                       state: ScoringState) -> int:
-    """Append cards as one history batch per source (upload or page), in one write.
 
-    Returns the last batch id used.
+def scored_race_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every new race and report it: rank, raw card fields, and the scores behind the rank.
+
+    The report is exported as CSV and as JSON records next to the service state.
     """
-    history = H.read_history(spark, base, state.batches)
-    first = H.next_batch_id(history)
-    sources = global_row_number(cards.select(source).distinct(), [F.col(source).asc()], "_n")
-    n_sources = sources.count()
-    stamped = (H.stamp_batch(cards.join(sources, source), 0, H.ingest_time())
-               .withColumn("batch_id", F.lit(first - 1) + F.col("_n")).drop("_n"))
-    (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(state.batches))
-    return first - 1 + n_sources
+    state = ScoringState(run_folder(spark, "scoring"))
+    report = (ranked_races(spark, tables_dir, state)
+              .withColumn("score", F.bround("score_final", 3)).select(*REPORT_COLUMNS))
+    X.export_csv(report, f"{state.root}/exports")
+    X.export_records(report, f"{state.root}/exports")
+    return report
 
 
 def _score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, order: str,
                          base: DataFrame, state: ScoringState) -> DataFrame:
+    """Score cards that came in as uploads, pages or files; a race lies within one of them."""
     if cards.isEmpty():
         empty = C.valid(C.with_features(cards))
         return (empty.withColumns({c: F.lit(None).cast("double") for c in SCORED_COLUMNS[:-1]})
                 .withColumn("race_rank", F.lit(None).cast("int")))
-    last = _append_per_source(spark, cards, source, base, state)
-    history = H.read_history(spark, base, state.batches)
-    models = train_models(spark, history, state, last)
+    last = H.append_per_source(spark, cards, source, base, state.batches, H.ingest_time())
+    models = train_models(spark, H.read_history(spark, base, state.batches), state, last)
     runners = C.valid(C.with_features(cards))
-    ranked = score_runners(runners, models, ["race_id"], [order, source])
-    return write_ranked(spark, ranked, state.ranked, last)
+    return write_ranked(spark, score_runners(runners, models, [source, "race_id"], [order]), state.ranked, last)
 
 
-def score_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full analysis of uploaded CSV cards: one history batch per upload."""
-    state = ScoringState(run_folder(spark, "scoring"))
-    parsed = U.parse_uploads(read_table(spark, tables_dir, "card_uploads"))
-    parsed.write.parquet(f"{state.root}/uploads_parsed")
+def score_parsed_uploads(spark: SparkSession, parsed: DataFrame, base: DataFrame, state: ScoringState) -> DataFrame:
+    """Full analysis of parsed card files (see ``sources.uploads``): one history batch per file.
+
+    Unreadable files go to the quarantine table of the service, with the reason.
+    """
+    parsed.write.mode("overwrite").parquet(f"{state.root}/uploads_parsed")
     parsed = spark.read.parquet(f"{state.root}/uploads_parsed")
-    U.upload_status(parsed).filter(F.col("status") == "rejected").write.parquet(f"{state.root}/quarantine")
+    (U.upload_status(parsed).filter(F.col("status") == "rejected")
+     .write.mode("overwrite").parquet(f"{state.root}/quarantine"))
     cards = U.upload_cards(parsed).withColumn("runner_id", F.col("line_no").cast("long"))
-    ranked = _score_sourced_cards(spark, cards, "upload_id", "line_no",
-                                  read_table(spark, tables_dir, "card_history"), state)
+    return _score_sourced_cards(spark, cards, "upload_id", "line_no", base, state)
+
+
+def score_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full analysis of uploaded CSV cards: one history batch per upload."""
+    ranked = score_parsed_uploads(spark, U.parse_uploads(read_table(spark, tables_dir, "card_uploads")),
+                                  read_table(spark, tables_dir, "card_history"),
+                                  ScoringState(run_folder(spark, "scoring")))
     return ranked.select("upload_id", "race_id", "line_no", "name", "odds", *SCORED_COLUMNS)
 
 
+def score_card_files(spark: SparkSession, folder: str, base: DataFrame, state: ScoringState) -> DataFrame:
+    """Full analysis of the CSV card files in a folder: one history batch per file.
+
+    ``file`` is the file's name; ``race_id`` is NULL where the file has no such column.
+    """
+    files = CF.card_files(spark, folder)
+    ranked = score_parsed_uploads(spark, U.parse_uploads(files), base, state)
+    names = files.select("upload_id", F.element_at(F.split("file_path", "/"), -1).alias("file"))
+    # A file without race ids is keyed by its own id while it is scored.
+    race_id = F.nullif("race_id", "upload_id").alias("race_id")
+    return (ranked.join(names, "upload_id")
+            .select(F.url_decode("file").alias("file"), "line_no", race_id, "name", "odds", *SCORED_COLUMNS))
+
+
 def score_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full analysis of cards scraped from stored pages: one history batch per page."""
     state = ScoringState(run_folder(spark, "scoring"))

@@ -15,19 +15,16 @@ from pyspark.sql import functions as F
 from furlong.sources import uploads as U
 
 
-def read_card_files(spark: SparkSession, path: str) -> DataFrame:
-    """Parsed rows and per-file statuses of every CSV file under ``path``."""
-    files = (spark.read.text(path, wholetext=True)
-             .select(F.col("value").alias("content"),
-                     F.col("_metadata.file_path").alias("file_path")))
-    files = files.withColumn("upload_id", F.xxhash64("file_path"))
-    parsed = U.parse_uploads(files)
-    return parsed.join(files.select("upload_id", "file_path"), "upload_id")
+def card_files(spark: SparkSession, path: str) -> DataFrame:
+    """(upload_id, file_path, content) of every CSV file under ``path``; Spark skips files of zero bytes."""
+    return (spark.read.text(path, wholetext=True)
+            .select(F.xxhash64("_metadata.file_path").alias("upload_id"),
+                    F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("content")))
 
 
 def read_cards(spark: SparkSession, path: str) -> DataFrame:
     """Runner rows of the card files: project column names, text kept as typed."""
-    parsed = read_card_files(spark, path)
-    return (U.upload_cards(parsed)
-            .join(parsed.select("upload_id", "file_path").distinct(), "upload_id")
+    files = card_files(spark, path)
+    return (U.upload_cards(U.parse_uploads(files))
+            .join(files.select("upload_id", "file_path"), "upload_id")
             .withColumn("runner_id", F.col("line_no").cast("long")))

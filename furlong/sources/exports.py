@@ -1,8 +1,8 @@
 """Writing ranked races as CSV and JSON for download.
 
 CSV: every ranked column with a header and no index, one race's rows
-together in rank order. Output is range-partitioned by race, so each file
-holds whole races, and sorted within files.
+together in rank order. Output is range-partitioned by race and rank and sorted
+within files, so the files in order of their names hold all races in order.
 
 JSON: one compact array of runner records per race and line, in rank order,
 NULL written as ``null``.
@@ -26,11 +26,22 @@ def file_stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
 
 
+def _in_rank_order(ranked: DataFrame) -> DataFrame:
+    """Races one after the other over all partitions, so a huge race is spread over several."""
+    return ranked.repartitionByRange("race_id", "race_rank").sortWithinPartitions("race_id", "race_rank")
+
+
+def export_records(ranked: DataFrame, folder: str, now: dt.datetime | None = None) -> str:
+    """Write one JSON record per runner and line under ``folder/ranking_<stamp>.json``."""
+    path = f"{folder.rstrip('/')}/ranking_{file_stamp(now)}.json"
+    _in_rank_order(ranked).write.option("ignoreNullFields", "false").mode("errorifexists").json(path)
+    return path
+
+
 def export_csv(ranked: DataFrame, folder: str, now: dt.datetime | None = None) -> str:
     """Write the ranking under ``folder/ranking_<stamp>.csv``; returns the path."""
     path = f"{folder.rstrip('/')}/ranking_{file_stamp(now)}.csv"
-    (ranked.repartitionByRange("race_id")
-     .sortWithinPartitions("race_id", "race_rank")
+    (_in_rank_order(ranked)
      .write.options(**CSV_OPTIONS).mode("errorifexists").csv(path))
     return path
 

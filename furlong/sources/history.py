@@ -1,7 +1,8 @@
 """The append-only card history.
 
 History is an immutable base table (a snapshot such as ``card_history``)
-plus a folder of appended batches, partitioned by ``batch_id``. A batch is
+plus a folder of appended batches, partitioned by write (``ingest``, the first batch
+id of the write), so a write of many small batches makes one folder. A batch is
 written exactly once: appending a batch id that already exists adds nothing,
 and a retried write replaces only its own partition (dynamic partition
 overwrite), so a half-written attempt never leaves extra rows behind. Raw
@@ -16,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furlong.operators.grouping import global_row_number
 from furlong.schema import HISTORY_SCHEMA
 
 HISTORY_COLUMNS = [f.name for f in HISTORY_SCHEMA.fields]
@@ -39,7 +41,7 @@ def read_batches(spark: SparkSession, batches_path: str) -> DataFrame | None:
     """Appended batches, or None before the first append. Unreadable data raises."""
     if not has_data(spark, batches_path):
         return None
-    return spark.read.option("mergeSchema", "true").parquet(batches_path)
+    return spark.read.option("mergeSchema", "true").parquet(batches_path).drop("ingest")
 
 
 def merge_history(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -87,14 +89,36 @@ def append_batch(spark: SparkSession, cards: DataFrame, history: DataFrame, batc
     """Write ``cards`` as batch ``batch_id`` once. Returns False if it already exists."""
     if has_batch(history, batch_id):
         return False
-    rows = stamp_batch(cards, batch_id, ts)
-    (rows.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id")
-     .parquet(batches_path))
+    write_batches(stamp_batch(cards, batch_id, ts), batches_path, batch_id)
     return True
 
 
+def write_batches(rows: DataFrame, batches_path: str, first: int) -> None:
+    """Store stamped rows whose batch ids start at ``first``; a repeated write replaces them."""
+    (rows.withColumn("ingest", F.lit(first).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ingest").parquet(batches_path))
+
+
+def append_per_source(spark: SparkSession, cards: DataFrame, source: str, base: DataFrame | None,
+                      batches_path: str, ts: dt.datetime) -> int:
+    """Append the cards of each source (an upload, page or file) as a batch of its own, in one write.
+
+    Sources that the batches already hold are left out, so a repeated call adds
+    nothing. Returns the last batch id in use.
+    """
+    stored = read_batches(spark, batches_path)
+    if stored is not None and source in stored.columns:
+        cards = cards.join(stored.select(source).distinct(), source, "left_anti")
+    first = next_batch_id(read_history(spark, base, batches_path))
+    sources = global_row_number(cards.select(source).distinct(), [F.col(source).asc()], "_n")
+    n_sources = sources.count()
+    if n_sources:
+        stamped = stamp_batch(cards.join(sources, source), 0, ts)
+        write_batches(stamped.withColumn("batch_id", F.lit(first - 1) + F.col("_n")).drop("_n"), batches_path, first)
+    return first - 1 + n_sources
+
+
 def local_path(path: str) -> str | None:
     """The local file path behind ``path``, if it is one."""
     if path.startswith("file:"):

@@ -50,6 +50,22 @@ def test_global_row_number_is_a_permutation(spark):
     assert list(zip(pdf["v"], pdf["id"])) == sorted(zip(pdf["v"], pdf["id"]))
 
 
+def test_oversized_groups_are_split_once(spark):
+    df = spark.createDataFrame(_rows(), "g long, id long, v double")
+    hot = G.find_hot_groups(df, ["g"], threshold=100)
+    calls = []
+
+    def steps(rows, hot):
+        calls.append(rows.count())
+        rows = G.with_extremes(rows, ["g"], "v", "lo", "hi", hot)
+        return G.with_row_number(rows, ["g"], [F.col("v").desc(), F.col("id").asc()], "rn", hot)
+
+    got = G.per_group(df, ["g"], hot, steps)
+    assert len(calls) == 2 and sum(calls) == df.count() and max(calls) == 500
+    want = steps(df, G.HotGroups(["g"], []))
+    assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
+
+
 def test_market_ranking_same_with_hot_route(spark):
     rows = [(1 if i < 300 else 2 + i % 9, i, f"N{i % 50}", str(1 + (i * 7) % 23) + ".5")
             for i in range(400)]

@@ -70,7 +70,8 @@ def test_scoring_pipeline_laws(spark):
         order = race.sort_values(["score_final", "runner_id"], ascending=[False, True])
         assert list(order.race_rank) == list(range(1, len(race) + 1))
     for col in ("ml_score", "dl_score"):
-        assert ((pdf[col] >= -1e-12) & (pdf[col] <= 1 + 1e-12)).all()
+        for _, race in pdf.groupby("race_id"):      # scaled to 0..1, unless all predictions are equal
+            assert race[col].nunique() == 1 or (race[col].min(), race[col].max()) == (0.0, 1.0)
     # A replay of the same batch adds no history rows and no second log row.
     before = spark.read.parquet(state.batches).count()
     scoring.score_cards(spark, cards, base, state, enable_network=True, epochs=2,
