@@ -68,34 +68,6 @@ def market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked_by_market(spark, tables_dir).select(*RANKED_COLUMNS)
 
 
-def blend_scores(spark: SparkSession, tables_dir: str, ml_weight: float = 0.6) -> DataFrame:
-    """Blend with stand-in model scores derived from the form counts."""
-    hot = new_hot_races(spark, tables_dir)
-    r = M.market_score(new_runners(spark, tables_dir, hot), hot=hot)
-    r = r.withColumns({"ml_score": F.col("recent_top3") / F.lit(10.0),
-                       "dl_score": F.col("recent_wins") / F.lit(10.0)})
-    r = M.blend_scores(r, ml_weight)
-    return r.select("race_id", "runner_id", "market_score", "ml_score", "dl_score", "score_final")
-
-
-def normalize_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both constant-group rules on a stand-in prediction (the form score)."""
-    hot = new_hot_races(spark, tables_dir)
-    r = new_runners(spark, tables_dir, hot).withColumn("prediction", F.col("recent_weighted"))
-    r = M.normalize_scores(r, "prediction", "score_keep", "keep", hot=hot)
-    r = M.normalize_scores(r, "prediction", "score_zero", "zero", hot=hot)
-    return r.select("race_id", "runner_id", "prediction", "score_keep", "score_zero")
-
-
-def attach_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Attach stand-in predictions that exist only for even runner ids."""
-    runners = new_runners(spark, tables_dir)
-    preds = (runners.filter(F.col("runner_id") % 2 == 0)
-             .select("race_id", "runner_id", F.col("recent_weighted").alias("prediction")))
-    out = M.attach_scores(runners, preds, "prediction", "ml_score")
-    return out.select("race_id", "runner_id", "ml_score")
-
-
 def ranking_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.ranking_report(ranked_by_market(spark, tables_dir))
 
@@ -138,7 +110,7 @@ def history_market_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 _NEW = C.runners_sql("race_cards")
 
 
-def _market_sql(runners: str, keys: str) -> str:
+def market_sql(runners: str, keys: str) -> str:
     return f"""
 SELECT *, CASE WHEN hi = lo THEN fav_score ELSE (fav_score - lo) / (hi - lo) END AS market_score
 FROM (SELECT *, min(fav_score) OVER (PARTITION BY {keys}) AS lo,
@@ -149,29 +121,11 @@ _RANKED = f"""
 SELECT *, 0.0 AS ml_score, 0.0 AS dl_score, market_score AS score_final,
        CAST(row_number() OVER (PARTITION BY race_id ORDER BY market_score DESC, runner_id) AS INTEGER)
          AS race_rank
-FROM ({_market_sql(_NEW, 'race_id')}) AS m"""
+FROM ({market_sql(_NEW, 'race_id')}) AS m"""
 
 FAVOURITE_SCORE_SQL = f"SELECT race_id, runner_id, odds_numeric, fav_score FROM ({_NEW}) AS r"
-MARKET_SCORE_SQL = f"SELECT race_id, runner_id, fav_score, market_score FROM ({_market_sql(_NEW, 'race_id')}) AS m"
+MARKET_SCORE_SQL = f"SELECT race_id, runner_id, fav_score, market_score FROM ({market_sql(_NEW, 'race_id')}) AS m"
 MARKET_RANKING_SQL = f"SELECT {', '.join(RANKED_COLUMNS)} FROM ({_RANKED}) AS k"
-BLEND_SCORES_SQL = f"""
-SELECT race_id, runner_id, market_score, ml_score, dl_score,
-       0.4 * market_score + 0.6 * (0.5 * ml_score + 0.5 * dl_score) AS score_final
-FROM (SELECT *, recent_top3 / 10.0 AS ml_score, recent_wins / 10.0 AS dl_score
-      FROM ({_market_sql(_NEW, 'race_id')}) AS m) AS b"""
-NORMALIZE_SCORES_SQL = f"""
-SELECT race_id, runner_id, prediction,
-       CASE WHEN hi = lo THEN prediction ELSE (prediction - lo) / (hi - lo) END AS score_keep,
-       CASE WHEN hi = lo THEN 0.0 ELSE (prediction - lo) / (hi - lo) END AS score_zero
-FROM (SELECT race_id, runner_id, recent_weighted AS prediction,
-             min(recent_weighted) OVER (PARTITION BY race_id) AS lo,
-             max(recent_weighted) OVER (PARTITION BY race_id) AS hi FROM ({_NEW}) AS r) AS s"""
-ATTACH_SCORES_SQL = f"""
-SELECT r.race_id, r.runner_id, coalesce(p.prediction, 0.0) AS ml_score
-FROM ({_NEW}) AS r
-LEFT JOIN (SELECT race_id, runner_id, recent_weighted AS prediction FROM ({_NEW}) AS q
-           WHERE runner_id % 2 = 0) AS p
-  ON r.race_id = p.race_id AND r.runner_id = p.runner_id"""
 RANKING_REPORT_SQL = f"""
 SELECT race_id, race_rank, name, odds, draw, weight, round_even(score_final, 3) AS score
 FROM ({_RANKED}) AS k"""
@@ -188,6 +142,6 @@ HISTORY_MARKET_RANKING_SQL = f"""
 SELECT race_id, batch_id, runner_id, market_score,
        CAST(row_number() OVER (PARTITION BY race_id, batch_id ORDER BY market_score DESC, runner_id)
             AS INTEGER) AS race_rank
-FROM ({_market_sql(C.runners_sql('card_history'), 'race_id, batch_id')}) AS m"""
+FROM ({market_sql(C.runners_sql('card_history'), 'race_id, batch_id')}) AS m"""
 STREAM_MARKET_RANKING_SQL = f"""
 SELECT race_id, runner_id, name, odds, market_score, score_final, race_rank FROM ({_RANKED}) AS k"""
