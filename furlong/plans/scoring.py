@@ -108,8 +108,8 @@ def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_net
                epochs: int = NN.DEFAULT_EPOCHS, batch_size: int = NN.DEFAULT_BATCH) -> TrainedModels:
     """Fit all models on the training rows; below four rows they are skipped.
 
-    A model whose training raises an error, or that predicts anything but finite numbers on
-    its training rows, is left out and reported as failed; the others stay.
+    A model whose training raises an error, or a network that predicts anything but finite
+    numbers on its training rows, is left out and reported as failed; the others stay.
     """
     out = TrainedModels(n_rows=train.count())
     if out.n_rows < L.MIN_TRAINING_ROWS:
@@ -124,10 +124,10 @@ def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_net
     for name, fit in running.items():
         try:
             model = fit.result()
-            predicted = (train.withColumn("_p", NN.predict_column(train.sparkSession, model)) if name == "network"
-                         else TR.predict(model, train, "_p"))
+            # Trees predict sums of mean labels, which are finite; a network may diverge.
             # NULL and NaN fail the comparison too.
-            if predicted.filter(~F.coalesce(F.abs("_p") < float("inf"), F.lit(False))).isEmpty():
+            if name != "network" or train.filter(~F.coalesce(
+                    F.abs(NN.predict_column(train.sparkSession, model)) < float("inf"), F.lit(False))).isEmpty():
                 setattr(out, name, model)
                 out.outcomes[name] = ("trained", None)
             else:
