@@ -10,6 +10,8 @@ language with the most n-grams wins.
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ SLOTS = 1 << 17
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 MAX_LANGUAGES = 64
 UNDETERMINED = "und"
+_ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
 # Letters keep their (lower-case) byte, everything else separates words.
 _FOLD = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0x80 else 32 for b in range(256)], dtype=np.uint8)
@@ -80,8 +83,8 @@ class LanguageFilter:
         counts, total = self.counts(texts)
         best = counts.argmax(axis=1) if self.languages else np.full(len(texts), -1)
         score = counts.max(axis=1, initial=0) / np.maximum(total, 1)
-        for i in np.flatnonzero(score == 0):
-            if not any(map(str.isalpha, texts[i].decode("utf-8", "replace"))):
+        for i, text in enumerate(texts):        # dashes and quotation marks have n-grams too
+            if not _ASCII_LETTER.search(text) and not any(map(str.isalpha, text.decode("utf-8", "replace"))):
                 best[i] = -1
         lettered = best >= 0
         return best, np.where(lettered, np.clip(score, 0, 1), 0.0)

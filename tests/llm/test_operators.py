@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -49,18 +50,35 @@ def test_near_duplicates(table, prose, odd_rows):
     assert all(got[i].class_id == i for i in [1, 2, 3, 4, 5, 6, 7, *range(102, 140)])
 
 
+def test_chains_of_edits_keep_their_links(table, prose):
+    rng, chains = np.random.default_rng(2), []
+    for seed in range(8):
+        chains.append([prose(500 + seed, 200)])
+        while len(chains[-1]) < 25:
+            chains[-1].append(edited(chains[-1][-1], rng.integers(0, 200, 1 + seed % 3), f"v{len(chains[-1])}x"))
+    rows = [(100 * c + i, text) for c, chain in enumerate(chains) for i, text in enumerate(chain)]
+    shingles = {i: {tuple(text.split()[k:k + 5]) for k in range(196)} for i, text in rows}
+    seen = Counter(s for own in shingles.values() for s in own)
+    weight = lambda some: sum(np.log2(2 / (1 + seen[s] / len(rows))) for s in some)
+    links = [(i, j) for i in shingles for j in shingles if i < j and i // 100 == j // 100
+             and weight(shingles[i] & shingles[j]) >= 0.805 * weight(shingles[i] | shingles[j])]
+    got = by_id(near_duplicates.near_duplicate_classes(table(rows)))
+    assert len(links) > 300 and all(got[i].class_id == got[j].class_id for i, j in links)
+
+
 def test_near_duplicates_of_an_empty_table(table):
     assert near_duplicates.near_duplicate_classes(table([])).count() == 0
 
 
 def test_languages(spark, odd_rows):
     words = {"aa": ["kala", "moro", "tika"], "bb": ["streng", "wurst", "pflicht"]}      # made-up languages
-    rows = [(i, " ".join(np.random.default_rng(i).choice(words[lang], 30)), lang) for i in range(100, 180) for lang in [["aa", "bb"][i % 2]]]
+    odd_rows = [*odd_rows, (8, "\u201c\u2026\u201d \u2014 12")]
+    rows = [(i, "\u201c" + " ".join(np.random.default_rng(i).choice(words[lang], 30)) + "\u2026\u201d", lang) for i in range(100, 180) for lang in [["aa", "bb"][i % 2]]]
     docs = spark.createDataFrame(rows + [(i, t, None) for i, t in odd_rows], "doc_id long, text string, lang string")
     learned = language.fit_language_filter(docs)
     got = by_id(language.identify_languages(docs, learned))
     assert all(got[i].lang_pred == lang for i, _, lang in rows)
-    assert {got[i].lang_pred for i in (1, 2, 3, 7)} == {"und"} and got[6].lang_pred in words
+    assert {got[i].lang_pred for i in (1, 2, 3, 7, 8)} == {"und"} and got[6].lang_pred in words
     assert all(0 <= r.score <= 1 for r in got.values())
     assert language.keep_identified(docs, learned).filter("doc_id in (1, 2, 3, 7)").count() == 0
 
