@@ -187,6 +187,18 @@ def test_repeated_lines_match_brute_force(table, odd_rows):
     assert got[1].text is None and got[3].text == " \n\t " and got[5].node == "x"
 
 
+def test_repeats_inside_of_lines_are_removed(table, prose):
+    passage = prose(700, 50)
+    wrapped = "\n".join(" ".join(passage.split()[k:k + 8]) for k in range(0, 50, 8))
+    rows = [(1, f"{prose(701)} {passage} {prose(702)}"), (2, f"{prose(703)}\n{passage}\n{prose(704)}"), (3, passage), (4, f"{prose(705)} {wrapped} {prose(706)}")]
+    rows += [(10 + k, f"{prose(710 + k)} {passage} {prose(750 + k)}") for k in range(30)]
+    got = by_id(line_dedup.remove_repeated_lines(table(rows)))
+    assert got[1].text == rows[0][1] and got[3].text == ""
+    for i, text in rows[1:2] + rows[3:]:
+        words, whole = got[i].text.split(), text.split()
+        assert words[:120] == whole[:120] and words[-120:] == whole[-120:] and len(words) <= 240 + 2 * (line_dedup.SPACING - 1)
+
+
 def test_archives_round_trip(spark):
     pages = [(1, "http://a.example/", "<p>é</p>"), (2, None, None), (3, "http://b.example/\n", "<p>é</p>"), (4, "u", ""), (5, "v", "x\r\n\r\ny"), (None, "w", "z")]
     index = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), run_folder(spark, "archives"))
