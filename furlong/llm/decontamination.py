@@ -1,9 +1,10 @@
 """Finding benchmark items in training documents, edited copies included.
 
-Short word sequences of the test items serve as seeds. Only rare seeds count:
+Short word sequences of the test items serve as seeds. Rare ones always count:
 those that chance would hardly put into a text, given how often their words
-occur in the corpus. (Counting the sequences themselves would discard the seeds of an item
-that leaked many times.) Where a document holds a seed, the words around it
+occur in the corpus. An item that leaked many times makes its own words common,
+so the rarer one of every two neighbouring seeds counts as well, and any five
+words in a row that a copy left unchanged hold a seed. Where a document holds a seed, the words around it
 are aligned with the whole item by the Smith-Waterman algorithm, which
 tolerates replaced, added and missing words.
 """
@@ -27,6 +28,8 @@ SEED_WORDS = 3
 MAX_CHANCE = 1e-8
 # Each item keeps this many of its rarest seeds even if they are all common.
 LEAST_SEEDS = 5
+# So does each stretch of this many neighbouring seeds with its rarest one.
+STRETCH = 2
 THRESHOLD = 0.5
 MATCH, MISMATCH, GAP = 2, -1, 1
 CELLS = 1 << 18
@@ -81,7 +84,11 @@ class ItemIndex:
         order = np.lexsort((rarity, words.doc[at]))
         item = words.doc[at][order]
         place = np.arange(len(order)) - np.searchsorted(item, item)
-        order = order[(place < LEAST_SEEDS) | (rarity[order] <= np.log(MAX_CHANCE))]
+        stretch = (at - words.first[words.doc[at]])[order] // STRETCH
+        _, rarest = np.unique(np.stack([item, stretch]), axis=1, return_index=True)
+        kept = (place < LEAST_SEEDS) | (rarity[order] <= np.log(MAX_CHANCE))
+        kept[rarest] = True
+        order = order[kept]
         order = order[np.argsort(seeds[order], kind="stable")]
         self.seeds, self.item = seeds[order], words.doc[at][order]
         self.offset = at[order] - words.first[self.item]

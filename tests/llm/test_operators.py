@@ -112,6 +112,15 @@ def test_leaks(table, spark, prose, odd_rows):
     assert decontamination.find_leaks(table(rows), benchmark.limit(0)).count() == 0
 
 
+def test_leaks_of_items_whose_words_are_common(prose):
+    items = [prose(1000 + i, 30) for i in range(100)]
+    chances = np.random.default_rng(4).uniform(0.005, 0.05, decontamination.CELLS)
+    index = decontamination.ItemIndex(list(range(100)), [t.encode() for t in items], chances)
+    copies = [(i, edited(t, range(first, 30, 5))) for i, t in enumerate(items) for first in range(5)]
+    text, item, *_ = index.search([f"{prose(1)} {t} {prose(2)}".encode() for _, t in copies], 0.5)
+    assert {(k, i) for k, (i, _) in enumerate(copies)} <= set(zip(text.tolist(), item.tolist()))
+
+
 def test_alignment_matches_the_textbook_recurrence():
     rng = np.random.default_rng(3)
     items, passages = rng.integers(2, 6, (20, 7)).astype(np.uint64), rng.integers(2, 6, (20, 11)).astype(np.uint64)
