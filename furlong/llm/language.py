@@ -2,7 +2,7 @@
 
 A language's profile is the set of letter n-grams that make up at least a
 given share of its text. All profiles live in one bit-sliced Bloom filter:
-each slot holds one bit per language, so looking up an n-gram takes a few
+each slot holds one bit per language, in as many 64-bit words as it takes, so looking up an n-gram takes a few
 reads and returns every language that has it. A text's n-grams are counted
 per language, what the filter's false positives add is taken off, and the
 language with the most n-grams wins.
@@ -28,7 +28,6 @@ FIT_DOCUMENTS = 2000
 MIN_SHARE = 1e-4
 SLOTS = 1 << 17
 PROBES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
-MAX_LANGUAGES = 64
 UNDETERMINED = "und"
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
@@ -52,30 +51,27 @@ def _slots(grams: np.ndarray) -> list[np.ndarray]:
 
 
 class LanguageFilter:
-    """The profiles of up to 64 languages in one Bloom filter of language bitmasks."""
+    """The profiles of any number of languages in one Bloom filter of language bitmasks."""
 
     def __init__(self, profiles: dict[str, np.ndarray]):
-        if len(profiles) > MAX_LANGUAGES:
-            raise ValueError(f"a filter holds up to {MAX_LANGUAGES} languages, not {len(profiles)}")
         self.languages = sorted(profiles)
-        self.masks = np.zeros(SLOTS, dtype=np.uint64)
-        for bit, language in enumerate(self.languages):
+        self.masks = np.zeros((-(-len(self.languages) // 64), SLOTS), dtype=np.uint64)
+        for i, language in enumerate(self.languages):
             for slots in _slots(profiles[language]):
-                self.masks[slots] |= np.uint64(1 << bit)
-        filled = [((self.masks >> np.uint64(bit)) & np.uint64(1)).mean() for bit in range(len(self.languages))]
+                self.masks[i // 64, slots] |= np.uint64(1 << i % 64)
+        filled = [((self.masks[i // 64] >> np.uint64(i % 64)) & np.uint64(1)).mean() for i in range(len(self.languages))]
         self.false_rate = np.array(filled) ** len(PROBES)
 
     def counts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """N-grams of each text in each language's profile, corrected for false positives, and all its n-grams."""
         grams, first = _grams(texts)
-        found = np.full(len(grams), ~np.uint64(0))
-        for slots in _slots(grams):
-            found &= self.masks[slots]
-        total = np.diff(first)
+        slots, total = _slots(grams), np.diff(first)
         hits = np.zeros((len(texts), len(self.languages)))
-        for bit in range(len(self.languages)):
-            has = np.concatenate(([0], np.cumsum((found >> np.uint64(bit)) & np.uint64(1), dtype=np.int64)))
-            hits[:, bit] = has[first[1:]] - has[first[:-1]]
+        for i in range(len(self.languages)):
+            if i % 64 == 0:
+                found = np.bitwise_and.reduce([self.masks[i // 64][s] for s in slots])
+            has = np.concatenate(([0], np.cumsum((found >> np.uint64(i % 64)) & np.uint64(1), dtype=np.int64)))
+            hits[:, i] = has[first[1:]] - has[first[:-1]]
         return np.clip((hits - total[:, None] * self.false_rate) / (1 - self.false_rate), 0, None), total
 
     def predict(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -83,6 +83,14 @@ def test_languages(spark, odd_rows):
     assert language.keep_identified(docs, learned).filter("doc_id in (1, 2, 3, 7)").count() == 0
 
 
+def test_more_languages_than_one_mask_holds(spark):
+    word = lambda i, k: "".join(chr(0x4E00 + 40 * i + 5 * k + j) for j in range(5))      # 150 made-up languages with letters of their own
+    rows = [(10 * i + n, " ".join(word(i, (n + k) % 8) for k in range(20)), f"l{i:03}") for i in range(150) for n in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = by_id(language.identify_languages(docs, language.fit_language_filter(docs)))
+    assert all(got[i].lang_pred == lang for i, _, lang in rows)
+
+
 def test_licenses(table, odd_rows):
     rows = [(20, "Released UNDER the MIT License, under the mit license."), (21, "Apache License, Version 2.0; CC BY-NC"),
             (22, "GNU General Public License as published by the Free Software Foundation, either version 3"),
