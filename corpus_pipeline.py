@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from furlong.llm import decontamination, language, line_dedup, mixing, near_duplicates
 from furlong.llm.text import documents
-from furlong.session import run_folder
+from furlong.session import materialize, run_folder
 from furlong.sources.tables import read_table
 
 
@@ -49,8 +49,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``taken``: their words in the mix, repeats included."""
-    taken = mixing.mix_sources(docs).filter("taken > 0").select("doc_id", "taken").dropDuplicates(["doc_id"])
-    return docs.drop("taken").join(taken, "doc_id")
+    # Ids can be missing or repeated, so rows get a key, which has to be written to stay the same.
+    key = "row" + "_" * max(map(len, docs.columns))
+    keyed = materialize(docs.drop("taken").withColumn(key, F.monotonically_increasing_id()))
+    taken = mixing.mix_sources(keyed, carried=[key]).filter("taken > 0").select(key, "taken")
+    return keyed.join(taken, key).drop(key)
 
 
 STAGES = [

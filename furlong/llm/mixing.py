@@ -89,8 +89,8 @@ def fit_budget(budget: int, sizes: np.ndarray, counts: np.ndarray) -> np.ndarray
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share: float = TOTAL_SHARE,
-                max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) of each document.
+                max_repeats: int = MAX_REPEATS, seed: int = SEED, carried: Sequence[str] = ()) -> DataFrame:
+    """(doc_id, source, size, source_size, target, taken) of each document, and the ``carried`` columns.
 
     ``size`` counts the text's words (runs without white space; 0 for null),
     ``taken`` the words the mix takes of the document, repeats included.
@@ -101,7 +101,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     spark = docs.sparkSession
     ship_package(spark)
     words = F.regexp_count(F.coalesce(F.col("text").cast("string"), F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sized = materialize(docs.select("doc_id", F.col("source").cast("string").alias("source"), words.alias("size")))
+    sized = materialize(docs.select("doc_id", F.col("source").cast("string").alias("source"), words.alias("size"), *carried))
     # One row per source, weighed in order.
     sources = sorted(sized.groupBy("source").agg(F.sum("size").alias("size")).collect(),
                      key=lambda r: (r.source is None, (r.source or "").encode()))
@@ -133,7 +133,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total_share
     place = F.row_number().over(Window.partitionBy("source_no", "size", "slice").orderBy("draw", "doc_id"))
     return (rows.drop("extra").join(quotas, ["source_no", "size", "slice"]).withColumn("place", place)
             .select("doc_id", "source", "size", "source_size", "target",
-                    (F.col("size") * (F.col("repeats") + (F.col("place") <= F.col("quota")).cast("int"))).alias("taken")))
+                    (F.col("size") * (F.col("repeats") + (F.col("place") <= F.col("quota")).cast("int"))).alias("taken"), *carried))
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@ import os
 import pytest
 
 import corpus_pipeline
+from furlong.llm import mixing
 
 
 def test_stages_keep_the_columns_and_reduce_the_documents(spark):
@@ -19,3 +20,12 @@ def test_stages_accept_an_empty_table(spark, name, stage):
     empty = spark.read.parquet(f"{tables}/documents.parquet").limit(0)
     out = stage(spark, empty, tables)
     assert out.count() == 0 and set(empty.columns) <= set(out.columns)
+
+
+def test_the_mix_keeps_rows_with_missing_or_repeated_ids(spark):
+    rows = [([None, 7, i][i % 3], "word " * (1 + i % 11), "ab"[i % 2]) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    for r in mixing.mix_sources(docs).select("source", "target").distinct().collect():
+        assert abs(sum(g.taken for g in got if g.source == r.source) - r.target) <= 1
+    assert all(g.taken % len(g.text.split()) == 0 for g in got) and {None, 7} < {g.doc_id for g in got}
