@@ -2,28 +2,34 @@
 
 Two words are near if they differ by one inserted, deleted or replaced letter. Near words are
 found in a reduced alphabet: every letter is replaced by one of a few symbols, so a word has few
-reduced forms within one edit. All of them are listed and joined with the reduced vocabulary,
-and the words that meet are compared as they are written. Near words always meet.
+reduced forms within one edit. All of them are listed, as hashes, and joined with the reduced
+vocabulary; a bitmap leaves out most of those that no word has. The words that meet are compared
+as they are written. Near words always meet.
 
 A word's usual form is its most frequent near word, if that is frequent enough. Forms can have
 forms themselves; following them leads to the root.
 
 Words are counted before anything is shuffled, and everything after that works on the
-vocabulary, which grows much more slowly than the corpus. All steps are DataFrame functions.
+vocabulary, which grows more slowly than the corpus.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.session import materialize
+from furlong.llm.text import mix
+from furlong.session import materialize, ship_package
 
-# Letters of Western European words: the Latin alphabet and U+00C0 to U+00FF.
-LETTERS = [*map(chr, range(ord("a"), ord("z") + 1)), *map(chr, range(0xC0, 0x100))]
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH, LEAST_COUNT, TIMES = 6, 5, 5
 FEWEST_SYMBOLS, MOST_SYMBOLS = 6, 40
+# The bitmap of reduced words has 32 to 64 bits a word, within these bounds (128 KB and 128 MB).
+LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 
 
 def vocabulary(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -42,28 +48,78 @@ def symbols_for(words: int) -> int:
     return n
 
 
-def _reduced(word: Column, symbols: int) -> Column:
-    """The word with each letter replaced by its symbol; symbols are dealt in turn."""
-    return F.translate(word, "".join(LETTERS), "".join(chr(0x30 + i % symbols) for i in range(len(LETTERS))))
+def _by_length(words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Indexes of the words of each length, and their code points, a word a row."""
+    lengths = np.array([len(w) for w in words])
+    for n in np.unique(lengths):
+        rows = np.flatnonzero(lengths == n)
+        yield rows, np.frombuffer("".join(words[i] for i in rows).encode("utf-32-le"), dtype=np.uint32).reshape(len(rows), n)
+
+
+def _symbol_at(places: np.ndarray | int, symbols: np.ndarray | int) -> np.ndarray:
+    """The hash of a symbol at a place; the sum over a reduced word is the word's hash."""
+    return mix(np.asarray(places, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.asarray(symbols, dtype=np.uint64) + np.uint64(1))
+
+
+def _reduced(words: list[str], symbols: int) -> np.ndarray:
+    """The hash of each word after its letters were replaced by symbols."""
+    out = np.zeros(len(words), dtype=np.uint64)
+    for rows, letters in _by_length(words):
+        out[rows] = _symbol_at(np.arange(letters.shape[1]), letters % symbols).sum(axis=1, dtype=np.uint64)
+    return out
 
 
-def _one_edit(reduced: Column, symbols: int) -> Column:
-    """The reduced word and all strings of symbols that one edit makes of it."""
-    alphabet = F.array(*(F.lit(chr(0x30 + i)) for i in range(symbols)))
-    before = lambda i: F.substring(reduced, F.lit(1), i)
-    after = lambda i: F.substring(reduced, i + 1, F.length(reduced))
-    places = F.sequence(F.lit(0), F.length(reduced))
-    inserted = F.transform(places, lambda i: F.transform(alphabet, lambda s: F.concat(before(i), s, after(i))))
-    replaced = F.transform(places, lambda i: F.transform(alphabet, lambda s: F.concat(before(i), s, after(i + 1))))
-    deleted = F.transform(places, lambda i: F.concat(before(i), after(i + 1)))
-    # At the last place nothing is left to replace or delete: it gives an insertion and the word itself again.
-    return F.array_distinct(F.concat(F.flatten(inserted), F.flatten(replaced), deleted))
+def _one_edit(words: list[str], symbols: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word indexes and hashes of each reduced word and of all strings of symbols within one edit of it, some repeatedly."""
+    for rows, letters in _by_length(words):
+        reduced, places = letters % symbols, np.arange(letters.shape[1])
+        edge = np.zeros((len(rows), 1), dtype=np.uint64)
+        here = _symbol_at(places, reduced)
+        before = np.concatenate((edge, np.cumsum(here, axis=1)), axis=1)
+        # What follows a place, one further to the right or left.
+        right, left = (np.concatenate((np.cumsum(_symbol_at(places + k, reduced)[:, ::-1], axis=1)[:, ::-1], edge), axis=1) for k in (1, -1))
+        yield rows, before[:, -1:]
+        yield rows, before[:, :-1] + left[:, 1:]
+        for symbol in range(symbols):
+            yield rows, before + _symbol_at(np.arange(len(places) + 1), symbol) + right
+            yield rows, before[:, -1:] - here + _symbol_at(places, symbol)
 
 
-def near_words(words: DataFrame, symbols: int) -> DataFrame:
-    """(word, n, near, near_n) of all pairs of near words among (word, n), in both directions."""
-    reduced = words.withColumn("reduced", _reduced(F.col("word"), symbols))
-    edited = reduced.select("word", "n", F.explode(_one_edit(F.col("reduced"), symbols)).alias("reduced"))
+def _bitmap(reduced: DataFrame, bits: int) -> np.ndarray:
+    """One bit for each hash in the column ``reduced`` (modulo ``bits``), as bytes."""
+    place = F.pmod("reduced", F.lit(bits)) + 1
+    rows = (reduced.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("map")).collect())  # bits / 8 bytes at most
+    out = np.zeros((-(-bits // 32768), 4096), dtype=np.uint8)
+    for r in rows:
+        out[r.bucket - 1] = np.frombuffer(r["map"], dtype=np.uint8)
+    return out.ravel()
+
+
+def near_words(words: DataFrame, symbols: int, bits: int = LEAST_BITS) -> DataFrame:
+    """(word, n, near, near_n) of all pairs of near words among (word, n), in both directions.
+
+    A bitmap of ``bits`` (a power of two) tells which reduced words exist, so that few others are shuffled.
+    """
+    def reduce(batches):
+        for batch in batches:
+            yield batch.append_column("reduced", pa.array(_reduced(batch.column("word").to_pylist(), symbols).view(np.int64)))
+
+    def edit(batches):
+        known = exists.value
+        for batch in batches:
+            found = []
+            for rows, hashes in _one_edit(batch.column("word").to_pylist(), symbols):
+                place = (hashes & np.uint64(bits - 1)).astype(np.int64)
+                row, column = np.nonzero((known[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
+                found.append((rows[row], hashes[row, column]))
+            row, hashes = np.unique(np.stack([np.concatenate([x[i] for x in found]).astype(np.uint64) for i in (0, 1)]), axis=1) if found else ([], [])
+            yield batch.select(["word", "n"]).take(pa.array(row, pa.int64())).append_column("reduced", pa.array(np.asarray(hashes, np.uint64).view(np.int64)))
+
+    ship_package(words.sparkSession)
+    reduced = materialize(words.select("word", F.col("n").cast("long")).mapInArrow(reduce, "word string, n long, reduced long"))
+    exists = words.sparkSession.sparkContext.broadcast(_bitmap(reduced, bits))
+    edited = reduced.select("word", "n").mapInArrow(edit, "word string, n long, reduced long")
     return (edited.join(reduced.select("reduced", F.col("word").alias("near"), F.col("n").alias("near_n")), "reduced")
             .filter((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).drop("reduced"))
 
@@ -87,7 +143,8 @@ def spelling_variants(docs: DataFrame, least_length: int = LEAST_LENGTH, least_c
     rows count each, and other columns are ignored.
     """
     words = materialize(vocabulary(docs, least_length, least_count))
-    near = near_words(words, symbols_for(words.count()))
+    size = words.count()
+    near = near_words(words, symbols_for(size), min(max(1 << (32 * size).bit_length(), LEAST_BITS), MOST_BITS))
     best = F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near"))     # a word has a bounded number of near ones
     found = materialize(near.groupBy("word", "n").agg(F.count("*").alias("n_near"), best.alias("best"))
                         .withColumn("usual", -F.col("best.minus_n") >= times * F.col("n"))

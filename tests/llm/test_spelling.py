@@ -6,8 +6,9 @@ from collections import Counter
 
 import pytest
 
-from furlong.llm.spelling import LETTERS, LOWER, UPPER, near_words, spelling_variants, symbols_for
+from furlong.llm.spelling import LOWER, UPPER, near_words, spelling_variants, symbols_for
 
+LETTERS = [*LOWER, *map(chr, range(0xC0, 0x100))]
 WORD = re.compile("[A-Za-zÀ-ÿ]+")
 
 
