@@ -39,6 +39,11 @@ def init_params(n_inputs: int, seed: int) -> dict[str, np.ndarray]:
     }
 
 
+def start_at(params: dict[str, np.ndarray], value: float) -> None:
+    """Let the network predict ``value`` for every row, so that training only has to learn how rows differ."""
+    params["W3"], params["b3"] = np.zeros_like(params["W3"]), np.array([float(value)])
+
+
 def init_adam(params: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     state = {}
     for k in TRAINABLE:
@@ -115,6 +120,7 @@ class FlatAdam:
         self.m = np.concatenate([state[f"m_{k}"].ravel() for k in TRAINABLE])
         self.v = np.concatenate([state[f"v_{k}"].ravel() for k in TRAINABLE])
         self.t = float(state["t"][0])
+        self.total, self.steps = np.zeros_like(self.theta), 0
         pos = 0
         for k, shape in self.shapes:
             size = int(np.prod(shape))
@@ -130,6 +136,8 @@ class FlatAdam:
         self.v *= BETA_2
         self.v += (1.0 - BETA_2) * g * g
         self.theta -= alpha * self.m / (np.sqrt(self.v) + ADAM_EPSILON)
+        self.total += self.theta
+        self.steps += 1
 
     def finish(self, params: dict[str, np.ndarray], state: dict[str, np.ndarray]) -> None:
         """Copy parameters and moments back into separate arrays."""
@@ -144,8 +152,11 @@ class FlatAdam:
 
 
 def train_shard(params, state, x: np.ndarray, y: np.ndarray, batch_size: int,
-                rng: np.random.Generator) -> tuple[float, int]:
-    """One pass of mini-batch Adam over a shuffled shard; returns (loss sum, rows).
+                rng: np.random.Generator) -> tuple[float, int, np.ndarray]:
+    """One pass of mini-batch Adam over a shuffled shard; returns (loss sum, rows, mean weights).
+
+    The mean is that of the weights after each step. It is steadier than the last
+    step's weights, which small batches keep pushing about.
 
     The shard is shuffled once and all dropout masks are drawn up front, so
     each batch is a contiguous slice.
@@ -164,7 +175,13 @@ def train_shard(params, state, x: np.ndarray, y: np.ndarray, batch_size: int,
         adam.step(grads)
         total += loss * (min(start + batch_size, n) - start)
     adam.finish(params, state)
-    return total, n
+    return total, n, adam.total / max(adam.steps, 1)
+
+
+def with_weights(params: dict[str, np.ndarray], weights: np.ndarray) -> dict[str, np.ndarray]:
+    """The parameters with the trainable ones taken from a vector such as ``train_shard`` returns."""
+    sizes = np.cumsum([params[k].size for k in TRAINABLE])
+    return {**params, **{k: w.reshape(params[k].shape) for k, w in zip(TRAINABLE, np.split(weights, sizes[:-1]))}}
 
 
 # --- flat encoding, so parameters travel as one array -----------------------

@@ -71,11 +71,11 @@ def shard_rows(split: DataFrame, scaling, keys: list[str], shards: int, rounds:
 
 
 _STEP_SCHEMA = "shard int, n long, loss_sum double, state binary"
-_EVAL_SCHEMA = "n long, sse double, sse_mean double"
+_EVAL_SCHEMA = "n long, sse double"
 
 
 def _train_round(flat_bc, like, epoch: int, rnd: int, batch_size: int, seed: int):
-    """Train on one shard's rows of a round; ``state`` comes back times the number of rows."""
+    """Train on one shard's rows of a round; ``state`` and the mean weights come back times the number of rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frames = [f for f in batches if len(f)]
         if not frames:
@@ -88,8 +88,8 @@ def _train_round(flat_bc, like, epoch: int, rnd: int, batch_size: int, seed: int
         x = np.stack(pdf["x"].to_numpy())
         y = pdf["label"].to_numpy(dtype=float)
         rng = np.random.default_rng([seed, epoch, shard, rnd + 1])
-        loss_sum, n = mlp.train_shard(params, adam, x, y, batch_size, rng)
-        out = (n * mlp.pack({**params, **adam}).astype(np.float64)).tobytes()
+        loss_sum, n, mean = mlp.train_shard(params, adam, x, y, batch_size, rng)
+        out = (n * np.concatenate((mlp.pack({**params, **adam}), mean)).astype(np.float64)).tobytes()
         yield pd.DataFrame({"shard": [shard], "n": [n], "loss_sum": [loss_sum], "state": [out]})
     return run
 
@@ -117,14 +117,14 @@ def _average(steps: DataFrame, shards: int) -> tuple[np.ndarray, float, int] | N
     return np.frombuffer(row.state, dtype=np.float64) / row.n, row.loss_sum, row.n
 
 
-def _evaluate(flats_bc, like):
-    """Squared errors of each state over the held-out rows."""
+def _evaluate(flat_bc, like):
+    """Squared error over the held-out rows."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             if len(b):
                 x, y = np.stack(b["x"].to_numpy()), b["label"].to_numpy(dtype=float)
-                sse = [float(np.sum((mlp.predict(mlp.unpack(flat, like), x) - y) ** 2)) for flat in flats_bc.value]
-                yield pd.DataFrame({"n": [len(b)], "sse": [sse[0]], "sse_mean": [sse[1]]})
+                error = mlp.predict(mlp.unpack(np.asarray(flat_bc.value), like), x) - y
+                yield pd.DataFrame({"n": [len(b)], "sse": [float(np.sum(error ** 2))]})
     return run
 
 
@@ -134,10 +134,9 @@ def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel |
                 rounds_per_epoch: int | None = None) -> NetworkModel:
     """Train (or continue training) on rows with ``features``, ``label`` and ``split``.
 
-    Early stopping watches validation loss with ``patience``. Each epoch's
-    parameters and their mean over all epochs so far are judged, and the best
-    are kept; the mean is steadier on small training sets. ``history`` holds the
-    losses of the epochs themselves.
+    An epoch is judged by the mean of its weights over all steps: that mean's validation
+    loss is recorded in ``history``, watched by early stopping with ``patience``, and
+    the best one is kept. Training itself goes on from the last step.
     """
     if not MIN_EPOCHS <= epochs <= MAX_EPOCHS:
         raise ValueError(f"epochs must lie in [{MIN_EPOCHS}, {MAX_EPOCHS}]")
@@ -155,19 +154,15 @@ def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel |
     data = shard_rows(split, scaling, keys, shards, rounds_per_epoch, seed)
     if init is None:
         params = mlp.init_params(len(scaling), seed)
-        # The output starts at the mean training label, so the first epochs
-        # learn how runners differ rather than the overall level.
-        mean_label = split.filter(F.col("split") == "train").agg(F.avg("label")).first()[0]
-        params["b3"] = np.array([float(mean_label or 0.0)])
+        mlp.start_at(params, split.filter(F.col("split") == "train").agg(F.avg("label")).first()[0] or 0.0)
         adam = mlp.init_adam(params)
     else:
         params, adam = dict(init.params), dict(init.adam)
     flat = mlp.pack({**params, **adam})
     like = mlp.shapes({**params, **adam})
     history, best, best_flat, wait = [], np.inf, flat, 0
-    mean_flat = np.zeros_like(flat)
     for epoch in range(1, epochs + 1):
-        loss_sum, n_seen = 0.0, 0
+        loss_sum, n_seen, weights = 0.0, 0, 0.0
         for rnd in range(rounds_per_epoch):
             bc = sc.broadcast(flat)
             rows = data.filter((F.col("split") == "train") & (F.col("round") == rnd))
@@ -175,19 +170,19 @@ def fit_network(split: DataFrame, scaling, keys: list[str], init: NetworkModel |
                                              _STEP_SCHEMA), shards)
             bc.unpersist()
             if step is not None:
-                flat, loss_sum, n_seen = step[0], loss_sum + step[1], n_seen + step[2]
+                flat, mean = np.split(step[0], [len(flat)])
+                loss_sum, n_seen, weights = loss_sum + step[1], n_seen + step[2], weights + step[2] * mean
         if not n_seen:
             raise ValueError("no training rows")
-        mean_flat = mean_flat + (flat - mean_flat) / epoch
-        bc = sc.broadcast([flat, mean_flat])
+        judged = mlp.pack(mlp.with_weights(mlp.unpack(flat, like), weights / n_seen))
+        bc = sc.broadcast(judged)
         ev = data.filter("split = 'validation'").mapInPandas(_evaluate(bc, like), _EVAL_SCHEMA).agg(
-            F.sum("n").alias("n"), F.sum("sse").alias("sse"), F.sum("sse_mean").alias("sse_mean")).first()
+            F.sum("n").alias("n"), F.sum("sse").alias("sse")).first()
         bc.unpersist()
-        losses = [float(ev.sse / ev.n), float(ev.sse_mean / ev.n)] if ev.n else [float("nan")] * 2
-        history.append((epoch, loss_sum / n_seen, losses[0]))
-        if min(losses) < best:
-            best, wait = min(losses), 0
-            best_flat = flat if losses[0] <= losses[1] else mean_flat
+        val_loss = float(ev.sse / ev.n) if ev.n else float("nan")
+        history.append((epoch, loss_sum / n_seen, val_loss))
+        if val_loss < best:
+            best, wait, best_flat = val_loss, 0, judged
         else:
             wait += 1
             if wait >= patience:

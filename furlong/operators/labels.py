@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from furlong.functions.parsing import placement_label
 from furlong.operators.cards import feature_vector
-from furlong.operators.grouping import global_row_number
+from furlong.operators.grouping import HotGroups, global_row_number, with_group_stats
 from furlong.schema import FEATURES
 from furlong.session import materialize
 
@@ -54,6 +54,18 @@ def gaussian_noise(keys: list[str], seed: int = PSEUDO_SEED, sd: float = PSEUDO_
     return F.lit(sd) * F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
 
 
+def _advance_label(top: F.Column) -> F.Column:
+    """A label from odds and form, given the largest form score."""
+    return (F.lit(0.7) / (F.col("odds_numeric") + F.lit(0.1))
+            + F.lit(0.3) * F.col("recent_weighted") / (top + F.lit(1e-6)))
+
+
+def race_labels(runners: DataFrame, race: list[str], hot: HotGroups | None = None) -> DataFrame:
+    """Labels without noise, from odds and form within the race: no other race changes them."""
+    return (with_group_stats(runners, race, {"_m": F.max("recent_weighted")}, hot)
+            .withColumns({"label": _advance_label(F.col("_m")), "label_source": F.lit("race")}).drop("_m"))
+
+
 def pseudo_labels(runners: DataFrame, keys: list[str], noise_sd: float = PSEUDO_NOISE_SD,
                   seed: int = PSEUDO_SEED) -> DataFrame:
     """Labels for cards without results, from odds and form plus seeded noise.
@@ -62,9 +74,7 @@ def pseudo_labels(runners: DataFrame, keys: list[str], noise_sd: float = PSEUDO_
     """
     top = runners.agg(F.max("recent_weighted").alias("_m"))
     df = runners.crossJoin(F.broadcast(top))   # a single row
-    clean = (F.lit(0.7) / (F.col("odds_numeric") + F.lit(0.1))
-             + F.lit(0.3) * F.col("recent_weighted") / (F.col("_m") + F.lit(1e-6)))
-    return (df.withColumn("label_clean", clean)
+    return (df.withColumn("label_clean", _advance_label(F.col("_m")))
             .withColumn("label", F.col("label_clean") + gaussian_noise(keys, seed, noise_sd))
             .withColumn("label_source", F.lit("pseudo"))
             .drop("_m"))
@@ -82,8 +92,12 @@ def has_results(runners: DataFrame) -> bool:
 
 
 def training_set(runners: DataFrame, keys: list[str], results: bool | None = None,
-                 min_rows: int = MIN_TRAINING_ROWS) -> DataFrame:
-    """Features and label of every labelled valid runner; empty below ``min_rows``.
+                 min_rows: int = MIN_TRAINING_ROWS, fallback: DataFrame | None = None) -> DataFrame:
+    """Features and label of every labelled valid runner.
+
+    Below ``min_rows`` the set is empty, or made from the runners in ``fallback``, such as
+    those of the race at hand: with their results if they have any, else with labels
+    from odds and form without noise.
 
     Results label the rows when the input has any (``results``; checking the
     raw cards is cheaper than checking de-duplicated runners); otherwise
@@ -93,9 +107,12 @@ def training_set(runners: DataFrame, keys: list[str], results: bool | None = Non
     results = has_results(runners) if results is None else results
     labelled = result_labels(runners) if results else pseudo_labels(runners, keys)
     labelled = materialize(labelled.withColumn("features", feature_vector(labelled)))
-    if labelled.count() < min_rows:
+    if labelled.count() >= min_rows:
+        return labelled
+    if fallback is None:
         return labelled.limit(0)
-    return labelled
+    own = result_labels(fallback) if has_results(fallback) else pseudo_labels(fallback, keys, noise_sd=0.0)
+    return materialize(own.withColumn("features", feature_vector(own)))
 
 
 def standardize_stats(train: DataFrame) -> DataFrame:

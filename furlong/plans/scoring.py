@@ -31,12 +31,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furlong.ml import network as NN
+from furlong.ml import race_networks as RN
 from furlong.ml import store as S
 from furlong.ml import trees as TR
 from furlong.operators import cards as C
 from furlong.operators import labels as L
 from furlong.operators import market as M
-from furlong.operators.grouping import per_group
+from furlong.operators.grouping import find_hot_groups, per_group
 from furlong.schema import HISTORY_ROW_KEY, NEW_CARD_ROW_KEY
 from furlong.session import materialize, run_folder
 from furlong.sources import card_files as CF
@@ -86,10 +87,19 @@ class TrainedModels:
         default_factory=lambda: dict.fromkeys(("forest", "boosted", "network"), ("skipped", None)))
 
 
-def training_rows(history: DataFrame) -> DataFrame:
-    """The training set of a history, written once to the checkpoint folder."""
-    runners = C.prepare_runners(history, HISTORY_ROW_KEY)
-    train = L.training_set(runners, HISTORY_ROW_KEY, results=L.has_results(history))
+TRAINING_COLUMNS = ["batch_id", "runner_id", "race_id", "source_ts", "odds", "draw", "weight", "form", "age_sex", "placement", "rank"]
+
+
+def training_rows(history: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+    """The training set of a history, written once to the checkpoint folder.
+
+    ``fallback`` are stamped cards (see ``sources.history``) to learn from if the history has too few results.
+    """
+    def prepared(cards: DataFrame) -> DataFrame:
+        return C.prepare_runners(cards.select(*[c for c in TRAINING_COLUMNS if c in cards.columns]), HISTORY_ROW_KEY)
+
+    train = L.training_set(prepared(history), HISTORY_ROW_KEY, results=L.has_results(history),
+                           fallback=None if fallback is None else prepared(fallback))
     return train.select("batch_id", "runner_id", "race_id", "source_ts", "features", "label")
 
 
@@ -105,8 +115,8 @@ def fit_network_on(train: DataFrame, init: NN.NetworkModel | None, epochs: int,
 
 
 def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_network: bool = True,
-               epochs: int = NN.DEFAULT_EPOCHS, batch_size: int = NN.DEFAULT_BATCH) -> TrainedModels:
-    """Fit all models on the training rows; below four rows they are skipped.
+               epochs: int = NN.DEFAULT_EPOCHS, batch_size: int = NN.DEFAULT_BATCH, trees: bool = True) -> TrainedModels:
+    """Fit all models (or the network alone) on the training rows; below four rows they are skipped.
 
     A model whose training raises an error, or a network that predicts anything but finite
     numbers on its training rows, is left out and reported as failed; the others stay.
@@ -114,12 +124,12 @@ def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_net
     out = TrainedModels(n_rows=train.count())
     if out.n_rows < L.MIN_TRAINING_ROWS:
         return out
-    fits = {"forest": (TR.fit_forest, train), "boosted": (TR.fit_boosted, train)}
+    fits = {"forest": (TR.fit_forest, train), "boosted": (TR.fit_boosted, train)} if trees else {}
     if enable_network:
         fits["network"] = (fit_network_on, train, init, epochs, batch_size)
     # The fits are independent Spark jobs; submitted together, the
     # boosted trees' many small stages leave room for the other two.
-    with ThreadPoolExecutor(max_workers=len(fits)) as pool:
+    with ThreadPoolExecutor(max_workers=3) as pool:
         running = {name: pool.submit(*call) for name, call in fits.items()}
     for name, fit in running.items():
         try:
@@ -141,13 +151,20 @@ def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_net
 
 def train_models(spark: SparkSession, history: DataFrame, state: ScoringState, batch_id: int,
                  enable_network: bool = True, epochs: int = NN.DEFAULT_EPOCHS,
-                 batch_size: int = NN.DEFAULT_BATCH) -> TrainedModels:
-    """Retrain all models on the history and save them as version ``batch_id``."""
+                 batch_size: int = NN.DEFAULT_BATCH, fallback: DataFrame | None = None) -> TrainedModels:
+    """Retrain all models on the history and save them as version ``batch_id``.
+
+    With a history too short to learn from, the network learns from the stamped cards in ``fallback``, if
+    given, and the trees are skipped.
+    """
     init = None
     if enable_network:
         previous = S.latest_version(spark, state.models, before=batch_id, needs=("network", "scaler"))
         init = S.load_network(spark, S.version_path(state.models, previous)) if previous is not None else None
-    out = fit_models(training_rows(history), init, enable_network, epochs, batch_size)
+    train, trees = training_rows(history), True
+    if fallback is not None and train.isEmpty():
+        train, trees = training_rows(history, fallback), False
+    out = fit_models(train, init, enable_network, epochs, batch_size, trees)
     if out.n_rows >= L.MIN_TRAINING_ROWS:
         out.version_path = S.save_model_set(spark, state.models, batch_id, out.network, out.forest, out.boosted,
                                             out.n_rows)
@@ -217,7 +234,8 @@ def score_cards(spark: SparkSession, cards: DataFrame, base_history: DataFrame |
     tie = tie or ["runner_id"]
     distinct = C.distinct_rows(cards, row_key)
     history = H.read_history(spark, base_history, state.batches)
-    batch_id = H.next_batch_id(history) if batch_id is None else batch_id
+    if batch_id is None:
+        batch_id = H.claim_batch_ids(spark, state.batches, H.next_batch_id(history))
     H.append_batch(spark, distinct, history, state.batches, batch_id, ts or H.ingest_time())
     history = H.read_history(spark, base_history, state.batches)
     if retrain:
@@ -262,6 +280,27 @@ def scored_race_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def score_alone(cards: DataFrame, race: list[str], order: str = "runner_id",
+                ml_weight: float = M.DEFAULT_ML_WEIGHT, **training) -> DataFrame:
+    """Rank each race by the market and by a network trained on that race alone; trees need a history and score 0."""
+    hot = find_hot_groups(cards, race)
+    runners = C.favourite_score(C.assemble_features(C.valid(C.with_features(C.distinct_rows(cards)))))
+    predicted = RN.race_predictions(L.race_labels(runners, race, hot), race, order, "_network", hot, **training)
+
+    def scored(rows: DataFrame, hot) -> DataFrame:
+        scores = {"market_score": ("fav_score", "keep"), "dl_score": ("_network", "zero")}
+        df = M.scale_scores(rows, scores, race, hot).withColumn("ml_score", F.lit(0.0)).drop("_network")
+        return M.rank_runners(M.blend_scores(df, ml_weight), race, "score_final", [order], hot=hot)
+
+    return per_group(materialize(predicted), race, hot, scored)
+
+
+def score_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Analyse every new race on its own, as for a user who has no past cards."""
+    cards = read_table(spark, tables_dir, "race_cards")
+    return score_alone(cards, ["race_id"]).select("race_id", "runner_id", "name", "label", *SCORED_COLUMNS)
+
+
 def _score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, order: str,
                          base: DataFrame, state: ScoringState) -> DataFrame:
     """Score cards that came in as uploads, pages or files; a race lies within one of them."""

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,66 @@ def next_batch_id(history: DataFrame) -> int:
     return 0 if top is None else int(top) + 1
 
 
+def _publish(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with its content at once; False if there is one already, whoever made it."""
+    local = local_path(path)
+    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+    if local is not None:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local_path(draft), "x") as out:
+            out.write(text)
+        try:
+            os.link(local_path(draft), local)       # unlike a rename, never replaces a file
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            os.unlink(local_path(draft))
+    jvm = spark.sparkContext._jvm
+    source, target = jvm.org.apache.hadoop.fs.Path(draft), jvm.org.apache.hadoop.fs.Path(path)
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(source, False)
+    out.writeBytes(text)
+    out.close()
+    if not fs.exists(target) and fs.rename(source, target):     # the rename fails if a file came in between
+        return True
+    fs.delete(source, False)
+    return False
+
+
+def _read_small(spark: SparkSession, path: str) -> str | None:
+    if not _exists(spark, path):
+        return None
+    rows = spark.read.text(path).collect()
+    return rows[0].value if rows else ""
+
+
+def claim_batch_ids(spark: SparkSession, batches_path: str, first: int, n: int = 1) -> int:
+    """Reserve ``n`` consecutive batch ids from ``first`` on; returns the first one.
+
+    A claim is a file named after its first id that holds the number of ids. Only one writer
+    can create it, so writers that append at once never share an id. The file system must
+    refuse to rename onto an existing file, as HDFS does.
+    """
+    folder = f"{batches_path.rstrip('/')}_claims"
+    while not _publish(spark, f"{folder}/{first}", str(n)):
+        first += int(_read_small(spark, f"{folder}/{first}"))
+    return first
+
+
+def batch_id_of(spark: SparkSession, batches_path: str, first: int, task: str) -> int:
+    """The batch id of a task that may be repeated, such as a stream's micro-batch.
+
+    It is claimed the first time and remembered under the task's name.
+    """
+    known = f"{batches_path.rstrip('/')}_tasks/{task}"
+    found = _read_small(spark, known)
+    if found is None:
+        claimed = str(claim_batch_ids(spark, batches_path, first))
+        found = claimed if _publish(spark, known, claimed) else _read_small(spark, known)
+    return int(found)
+
+
 def has_batch(history: DataFrame, batch_id: int) -> bool:
     return bool(history.filter(F.col("batch_id") == F.lit(batch_id)).limit(1).count())
 
@@ -93,6 +154,13 @@ def append_batch(spark: SparkSession, cards: DataFrame, history: DataFrame, batc
     return True
 
 
+def append_cards(spark: SparkSession, cards: DataFrame, base: DataFrame | None, batches_path: str, ts: dt.datetime) -> int:
+    """Append the cards as a new batch and return its id, also while others append to the same history."""
+    batch_id = claim_batch_ids(spark, batches_path, next_batch_id(read_history(spark, base, batches_path)))
+    write_batches(stamp_batch(cards, batch_id, ts), batches_path, batch_id)
+    return batch_id
+
+
 def write_batches(rows: DataFrame, batches_path: str, first: int) -> None:
     """Store stamped rows whose batch ids start at ``first``; a repeated write replaces them."""
     (rows.withColumn("ingest", F.lit(first).cast("long"))
@@ -114,6 +182,7 @@ def append_per_source(spark: SparkSession, cards: DataFrame, source: str, base:
     sources = global_row_number(cards.select(source).distinct(), [F.col(source).asc()], "_n")
     n_sources = sources.count()
     if n_sources:
+        first = claim_batch_ids(spark, batches_path, first, n_sources)
         stamped = stamp_batch(cards.join(sources, source), 0, ts)
         write_batches(stamped.withColumn("batch_id", F.lit(first - 1) + F.col("_n")).drop("_n"), batches_path, first)
     return first - 1 + n_sources
