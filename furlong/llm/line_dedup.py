@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.text import NON_SPACE, Words, blocks, documents, mix
-from furlong.session import ship_package
+from furlong.llm.text import NON_SPACE, HashBitmap, Words, blocks, documents, mix
+from furlong.session import materialize, ship_package
 
 WINDOW = 3
 RUN, SPACING = 20, 20
@@ -73,25 +73,39 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
             *(np.concatenate(both).view(np.int64) for both in zip(by_line, by_run)))
 
 
+def _row_key(text: str = "text") -> Column:
+    """Tells rows with one doc_id and different texts apart."""
+    return F.xxhash64(F.col(text).cast("string"))
+
+
 def repeated_passages(docs: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """(doc_id, spans): what each document repeats, as first word (counted from 0) * 2^32 + number of words."""
-    def find(batches):
-        for part, texts in blocks(batches, "text"):
-            doc, start, end, h1, h2 = _windows(texts)
-            order = np.lexsort((start, h2, h1, doc))
-            key = np.stack([doc, h1, h2])[:, order]
-            again = np.zeros(len(doc), dtype=bool)
-            again[order[1:]] = (key[:, 1:] == key[:, :-1]).all(axis=0)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(doc)), pa.array((start << 32) + end - start), pa.array(h1), pa.array(h2), pa.array(again)],
-                                             ["doc_id", "span", "h1", "h2", "again"])
-
-    windows = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).filter("doc_id is not null")
-               .mapInArrow(find, "doc_id long, span long, h1 long, h2 long, again boolean"))
-    shared = (windows.groupBy("h1", "h2").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max("again").alias("twice"))
-              .filter("last_doc > first_doc or twice").select("h1", "h2", "first_doc"))
-    repeats = windows.join(shared, ["h1", "h2"]).filter("doc_id > first_doc or again")
-    # No more entries than the document has lines and words.
-    return repeats.groupBy("doc_id").agg(F.collect_set("span").alias("spans"))
+    """(doc_id, text_key, spans): what each text repeats, as first word (counted from 0) * 2^32 + number of words.
+
+    The windows are read twice. The first time only their hashes are shuffled, to find those that occur again; the
+    second time a bitmap of these holds back nearly all others.
+    """
+    def find(known: HashBitmap | None):
+        def windows(batches):
+            for part, texts in blocks(batches, "text"):
+                doc, start, end, h1, h2 = _windows(texts)
+                order = np.lexsort((start, h2, h1, doc))
+                key = np.stack([doc, h1, h2])[:, order]
+                again = np.zeros(len(doc), dtype=bool)
+                again[order[1:]] = (key[:, 1:] == key[:, :-1]).all(axis=0)
+                kept = np.arange(len(doc)) if known is None else np.flatnonzero(known.has(h1.view(np.uint64)))
+                columns = [part.column(c).take(pa.array(doc[kept])) for c in ("doc_id", "text_key")]
+                yield pa.RecordBatch.from_arrays(columns + [pa.array(c[kept]) for c in ((start << 32) + end - start, h1, h2, again)],
+                                                 ["doc_id", "text_key", "span", "h1", "h2", "again"])
+        return rows.mapInArrow(windows, "doc_id long, text_key long, span long, h1 long, h2 long, again boolean")
+
+    rows = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), _row_key().alias("text_key"), F.col("text").cast("string").alias("text"))
+            .filter("doc_id is not null"))
+    shared = materialize(find(None).groupBy("h1", "h2")
+                         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.max("again").alias("twice"))
+                         .filter("last_doc > first_doc or twice").select("h1", "h2", "first_doc"))
+    repeats = find(HashBitmap(shared, "h1", shared.count())).join(shared, ["h1", "h2"]).filter("doc_id > first_doc or again")
+    # No more entries than the text has lines and words.
+    return repeats.groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("spans"))
 
 
 def _without(text: bytes, spans: np.ndarray) -> bytes:
@@ -121,8 +135,8 @@ def remove_repeated_lines(docs: DataFrame, count_as: str | None = None) -> DataF
 
     ``count_as`` names a new column for the number of removed windows. Null and empty
     texts, and texts of fewer than three lines and ``RUN`` words, stay as they are. Rows
-    without a doc_id are neither compared nor changed; rows that repeat a
-    doc_id are treated as copies of one document.
+    without a doc_id are neither compared nor changed. Rows that repeat a doc_id are
+    versions of one document: each loses what earlier documents have, and what it repeats itself.
     """
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -131,10 +145,10 @@ def remove_repeated_lines(docs: DataFrame, count_as: str | None = None) -> DataF
 
     ship_package(docs.sparkSession)
     own = "repeated"
-    while any(own == c.lower() for c in docs.columns):
+    while any(c.lower().startswith(own) for c in docs.columns):
         own += "_"
-    repeats = repeated_passages(docs).select(F.col("doc_id").alias(f"{own}_doc"), F.col("spans").alias(own))
-    joined = docs.join(repeats, F.col("doc_id") == F.col(f"{own}_doc"), "left")
+    repeats = repeated_passages(docs).select(F.col("doc_id").alias(f"{own}_doc"), F.col("text_key").alias(f"{own}_text"), F.col("spans").alias(own))
+    joined = docs.join(repeats, (F.col("doc_id") == F.col(f"{own}_doc")) & (_row_key() == F.col(f"{own}_text")), "left")
     text = F.when(F.col(own).isNull(), F.col("text")).otherwise(cut(F.when(F.col(own).isNotNull(), F.col("text")), F.col(own)))
     counted = [F.coalesce(F.size(own), F.lit(0)).alias(count_as)] if count_as else []
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns], *counted)

@@ -22,14 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furlong.llm.text import mix
+from furlong.llm.text import HashBitmap, mix
 from furlong.session import materialize, ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LEAST_LENGTH, LEAST_COUNT, TIMES = 6, 5, 5
 FEWEST_SYMBOLS, MOST_SYMBOLS = 6, 40
-# The bitmap of reduced words has 32 to 64 bits a word, within these bounds (128 KB and 128 MB).
-LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
 
 
 def vocabulary(docs: DataFrame, least_length: int = LEAST_LENGTH, least_count: int = LEAST_COUNT) -> DataFrame:
@@ -85,40 +83,24 @@ def _one_edit(words: list[str], symbols: int) -> Iterator[tuple[np.ndarray, np.n
             yield rows, before[:, -1:] - here + _symbol_at(places, symbol)
 
 
-def _bitmap(reduced: DataFrame, bits: int) -> np.ndarray:
-    """One bit for each hash in the column ``reduced`` (modulo ``bits``), as bytes."""
-    place = F.pmod("reduced", F.lit(bits)) + 1
-    rows = (reduced.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("map")).collect())  # bits / 8 bytes at most
-    out = np.zeros((-(-bits // 32768), 4096), dtype=np.uint8)
-    for r in rows:
-        out[r.bucket - 1] = np.frombuffer(r["map"], dtype=np.uint8)
-    return out.ravel()
-
-
-def near_words(words: DataFrame, symbols: int, bits: int = LEAST_BITS) -> DataFrame:
-    """(word, n, near, near_n) of all pairs of near words among (word, n), in both directions.
-
-    A bitmap of ``bits`` (a power of two) tells which reduced words exist, so that few others are shuffled.
-    """
+def near_words(words: DataFrame, symbols: int) -> DataFrame:
+    """(word, n, near, near_n) of all pairs of near words among (word, n), in both directions."""
     def reduce(batches):
         for batch in batches:
             yield batch.append_column("reduced", pa.array(_reduced(batch.column("word").to_pylist(), symbols).view(np.int64)))
 
     def edit(batches):
-        known = exists.value
         for batch in batches:
             found = []
             for rows, hashes in _one_edit(batch.column("word").to_pylist(), symbols):
-                place = (hashes & np.uint64(bits - 1)).astype(np.int64)
-                row, column = np.nonzero((known[place >> 3] >> (place & 7).astype(np.uint8)) & 1)
+                row, column = np.nonzero(existing.has(hashes))
                 found.append((rows[row], hashes[row, column]))
             row, hashes = np.unique(np.stack([np.concatenate([x[i] for x in found]).astype(np.uint64) for i in (0, 1)]), axis=1) if found else ([], [])
             yield batch.select(["word", "n"]).take(pa.array(row, pa.int64())).append_column("reduced", pa.array(np.asarray(hashes, np.uint64).view(np.int64)))
 
     ship_package(words.sparkSession)
     reduced = materialize(words.select("word", F.col("n").cast("long")).mapInArrow(reduce, "word string, n long, reduced long"))
-    exists = words.sparkSession.sparkContext.broadcast(_bitmap(reduced, bits))
+    existing = HashBitmap(reduced, "reduced", reduced.count())
     edited = reduced.select("word", "n").mapInArrow(edit, "word string, n long, reduced long")
     return (edited.join(reduced.select("reduced", F.col("word").alias("near"), F.col("n").alias("near_n")), "reduced")
             .filter((F.col("word") != F.col("near")) & (F.levenshtein("word", "near", 1) == 1)).drop("reduced"))
@@ -143,8 +125,7 @@ def spelling_variants(docs: DataFrame, least_length: int = LEAST_LENGTH, least_c
     rows count each, and other columns are ignored.
     """
     words = materialize(vocabulary(docs, least_length, least_count))
-    size = words.count()
-    near = near_words(words, symbols_for(size), min(max(1 << (32 * size).bit_length(), LEAST_BITS), MOST_BITS))
+    near = near_words(words, symbols_for(words.count()))
     best = F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near"))     # a word has a bounded number of near ones
     found = materialize(near.groupBy("word", "n").agg(F.count("*").alias("n_near"), best.alias("best"))
                         .withColumn("usual", -F.col("best.minus_n") >= times * F.col("n"))

@@ -9,11 +9,13 @@ into one byte array, words are found by byte class, and every word gets a
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 4096
@@ -52,16 +54,20 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-_powers: dict[int, np.ndarray] = {}
+@lru_cache(maxsize=2)
+def _powers(base: int) -> np.ndarray:
+    series = np.full(BLOCK_BYTES + 1, base, dtype=np.uint64)
+    series[0] = 1
+    return np.cumprod(series)
 
 
-def _power_series(base: int, n: int) -> np.ndarray:
-    known = _powers.get(base)
-    if known is None or len(known) < n:
-        series = np.full(max(n, BLOCK_BYTES + 1), base, dtype=np.uint64)
-        series[0] = 1
-        known = _powers[base] = np.cumprod(series)
-    return known[:n]
+def _long_sum(piece: np.ndarray) -> np.uint64:
+    """What ``hash_spans`` sums up over one span, a block at a time."""
+    total = 0
+    for at in range(0, len(piece), BLOCK_BYTES):
+        part = _SALT[piece[at:at + BLOCK_BYTES]]
+        total += int((part * _powers(_STEP)[:len(part)]).sum(dtype=np.uint64)) * pow(_STEP, at, 1 << 64)
+    return np.uint64(total % (1 << 64))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, prefixes: tuple[int, ...] = ()) -> np.ndarray:
@@ -74,12 +80,16 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, prefixes:
     i = 0
     while i < len(starts):
         base = int(starts[i])
+        if ends[i] - base > BLOCK_BYTES:        # longer than any table
+            out[:, i] = [_long_sum(data[base:min(ends[i], base + n)]) for n in (ends[i], *prefixes)]
+            i += 1
+            continue
         j = max(i + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, side="right")))
         piece = data[base:int(ends[j - 1])]
         sums = np.zeros(len(piece) + 1, dtype=np.uint64)
-        np.cumsum(_SALT[piece] * _power_series(_STEP, len(piece)), out=sums[1:])
+        np.cumsum(_SALT[piece] * _powers(_STEP)[:len(piece)], out=sums[1:])
         at, stop = starts[i:j] - base, ends[i:j] - base
-        before, scale = sums[at], _power_series(inverse, len(piece) + 1)[at]
+        before, scale = sums[at], _powers(inverse)[at]
         out[0, i:j] = (sums[stop] - before) * scale
         for row, n in enumerate(prefixes, 1):
             out[row, i:j] = (sums[np.minimum(at + n, stop)] - before) * scale
@@ -152,6 +162,31 @@ def vector_batch(v: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v.astype(np.int64).tobytes()], pa.binary())], ["v"])
 
 
+class HashBitmap:
+    """One bit for each known 64-bit hash, to leave out most others before a shuffle.
+
+    There are 32 to 64 bits a hash, within bounds of 128 KB and 128 MB. So a very large set lets more
+    others pass, but never loses one of its own.
+    """
+
+    LEAST_BITS, MOST_BITS = 1 << 20, 1 << 30
+
+    def __init__(self, hashes: DataFrame, column: str, size: int):
+        self.bits = min(max(1 << (32 * size).bit_length(), self.LEAST_BITS), self.MOST_BITS)
+        place = F.pmod(column, F.lit(self.bits)) + 1
+        rows = (hashes.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+                .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("part")).collect())     # bits / 8 bytes at most
+        parts = np.zeros((self.bits // 32768, 4096), dtype=np.uint8)
+        for r in rows:
+            parts[r.bucket - 1] = np.frombuffer(r.part, dtype=np.uint8)
+        self.shared = hashes.sparkSession.sparkContext.broadcast(parts.ravel())
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        """Whether each hash may be known; used inside of tasks."""
+        place = (hashes & np.uint64(self.bits - 1)).astype(np.int64)
+        return ((self.shared.value[place >> 3] >> (place & 7).astype(np.uint8)) & 1).astype(bool)
+
+
 def documents(spark, tables_dir: str) -> DataFrame:
     """The documents table of a tables folder."""
     from furlong.sources.tables import read_table

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from furlong.llm import (components, decontamination, language, licenses, line_dedup, mixing, near_duplicates, quality,
-                         sampling, secrets, toxicity, warc)
+                         sampling, secrets, text, toxicity, warc)
 from furlong.llm.text import NON_SPACE, Words
 from furlong.session import run_folder
 
@@ -32,6 +32,24 @@ def test_words_match_a_regular_expression():
     assert twice[0] == twice[2] == twice[3] != twice[1]
 
 
+def test_long_spans_leave_no_large_tables():
+    """The longest ones are hashed piece by piece, to the same value at any place."""
+    line = b"longer " * 400_000
+    data = np.frombuffer(b"ab" + line + b"c" + line, dtype=np.uint8)
+    n = len(line)
+    hashes = text.hash_spans(data, np.array([0, 2, n + 3]), np.array([2, n + 2, 2 * n + 3]), (5,))
+    assert hashes[0, 1] == hashes[0, 2] != hashes[0, 0]
+    assert hashes[1, 1] == hashes[1, 2] == text.hash_spans(data, np.array([2]), np.array([7]), (5,))[0, 0]
+    assert all(len(text._powers(base)) == text.BLOCK_BYTES + 1 for base in (text._STEP, pow(text._STEP, -1, 1 << 64)))
+
+
+def test_texts_with_one_id_lose_only_their_own_repeats(spark, prose):
+    one, two = prose(1, 80), prose(2, 80)
+    docs = spark.createDataFrame([(1, one, "x"), (5, one, "y"), (5, two, "z")], "doc_id long, text string, repeated_doc string")
+    got = {r.repeated_doc: r.text for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got["x"] == one and got["z"] == two and not got["y"].strip()
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (2, 1)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
