@@ -72,6 +72,7 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _SHIPPED: set[str] = set()
 
 
@@ -80,12 +81,15 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python on executors (``mapInPandas``, pandas UDFs) refer to
     functions of this package; the package is zipped and added with
-    ``addPyFile``, which Spark copies to every executor.
+    ``addPyFile``, which Spark copies to every executor. The rows they get may be
+    whole documents or pages, so the batches that carry them are made smaller.
     """
     sc = spark.sparkContext
     key = sc.applicationId
     if key in _SHIPPED:
         return
+    if spark.conf.get(ARROW_ROWS) == "10000":   # Spark's default; other values are the user's
+        spark.conf.set(ARROW_ROWS, "2000")
     import zipfile
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="furlong-pyfiles-"), "furlong.zip")
