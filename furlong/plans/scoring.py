@@ -301,8 +301,8 @@ def score_without_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_alone(cards, ["race_id"]).select("race_id", "runner_id", "name", "label", *SCORED_COLUMNS)
 
 
-def _score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, order: str,
-                         base: DataFrame, state: ScoringState) -> DataFrame:
+def score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, order: str,
+                        base: DataFrame, state: ScoringState, race: list[str] | None = None) -> DataFrame:
     """Score cards that came in as uploads, pages or files; a race lies within one of them."""
     if cards.isEmpty():
         empty = C.valid(C.with_features(cards))
@@ -311,20 +311,30 @@ def _score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, ord
     last = H.append_per_source(spark, cards, source, base, state.batches, H.ingest_time())
     models = train_models(spark, H.read_history(spark, base, state.batches), state, last)
     runners = C.valid(C.with_features(cards))
-    return write_ranked(spark, score_runners(runners, models, [source, "race_id"], [order]), state.ranked, last)
+    return write_ranked(spark, score_runners(runners, models, race or [source, "race_id"], [order]), state.ranked, last)
 
 
-def score_parsed_uploads(spark: SparkSession, parsed: DataFrame, base: DataFrame, state: ScoringState) -> DataFrame:
-    """Full analysis of parsed card files (see ``sources.uploads``): one history batch per file.
-
-    Unreadable files go to the quarantine table of the service, with the reason.
-    """
+def take_in_uploads(spark: SparkSession, parsed: DataFrame, state: ScoringState) -> DataFrame:
+    """The cards of parsed files; unreadable files go to the quarantine table of the service, with the reason."""
     parsed.write.mode("overwrite").parquet(f"{state.root}/uploads_parsed")
     parsed = spark.read.parquet(f"{state.root}/uploads_parsed")
     (U.upload_status(parsed).filter(F.col("status") == "rejected")
      .write.mode("overwrite").parquet(f"{state.root}/quarantine"))
-    cards = U.upload_cards(parsed).withColumn("runner_id", F.col("line_no").cast("long"))
-    return _score_sourced_cards(spark, cards, "upload_id", "line_no", base, state)
+    return U.upload_cards(parsed).withColumn("runner_id", F.col("line_no").cast("long"))
+
+
+def take_in_pages(spark: SparkSession, pages: DataFrame, state: ScoringState) -> DataFrame:
+    """The cards on stored pages; every page's outcome is recorded."""
+    PG.extract_pages(pages).write.parquet(f"{state.root}/pages")
+    extracted = spark.read.parquet(f"{state.root}/pages")
+    PG.page_status(extracted).write.parquet(f"{state.root}/page_status")
+    return (PG.page_cards(extracted)
+            .withColumns({"race_id": F.col("page_id"), "runner_id": F.col("row_no").cast("long")}))
+
+
+def score_parsed_uploads(spark: SparkSession, parsed: DataFrame, base: DataFrame, state: ScoringState) -> DataFrame:
+    """Full analysis of parsed card files (see ``sources.uploads``): one history batch per file."""
+    return score_sourced_cards(spark, take_in_uploads(spark, parsed, state), "upload_id", "line_no", base, state)
 
 
 def score_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -352,11 +362,6 @@ def score_card_files(spark: SparkSession, folder: str, base: DataFrame, state: S
 def score_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full analysis of cards scraped from stored pages: one history batch per page."""
     state = ScoringState(run_folder(spark, "scoring"))
-    PG.extract_pages(read_table(spark, tables_dir, "race_pages")).write.parquet(f"{state.root}/pages")
-    extracted = spark.read.parquet(f"{state.root}/pages")
-    PG.page_status(extracted).write.parquet(f"{state.root}/page_status")
-    cards = (PG.page_cards(extracted)
-             .withColumns({"race_id": F.col("page_id"), "runner_id": F.col("row_no").cast("long")}))
-    ranked = _score_sourced_cards(spark, cards, "page_id", "row_no",
-                                  read_table(spark, tables_dir, "card_history"), state)
+    cards = take_in_pages(spark, read_table(spark, tables_dir, "race_pages"), state)
+    ranked = score_sourced_cards(spark, cards, "page_id", "row_no", read_table(spark, tables_dir, "card_history"), state)
     return ranked.select("page_id", "row_no", "name", "odds", *SCORED_COLUMNS)

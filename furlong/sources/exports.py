@@ -11,6 +11,7 @@ NULL written as ``null``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +27,22 @@ def file_stamp(now: dt.datetime | None = None) -> str:
     return (now or dt.datetime.now()).strftime("%Y%m%d_%H%M%S")
 
 
-def _in_rank_order(ranked: DataFrame) -> DataFrame:
+def _in_rank_order(ranked: DataFrame, race: Sequence[str]) -> DataFrame:
     """Races one after the other over all partitions, so a huge race is spread over several."""
-    return ranked.repartitionByRange("race_id", "race_rank").sortWithinPartitions("race_id", "race_rank")
+    return ranked.repartitionByRange(*race, "race_rank").sortWithinPartitions(*race, "race_rank")
 
 
-def export_records(ranked: DataFrame, folder: str, now: dt.datetime | None = None) -> str:
+def export_records(ranked: DataFrame, folder: str, now: dt.datetime | None = None, race: Sequence[str] = ("race_id",)) -> str:
     """Write one JSON record per runner and line under ``folder/ranking_<stamp>.json``."""
     path = f"{folder.rstrip('/')}/ranking_{file_stamp(now)}.json"
-    _in_rank_order(ranked).write.option("ignoreNullFields", "false").mode("errorifexists").json(path)
+    _in_rank_order(ranked, race).write.option("ignoreNullFields", "false").mode("errorifexists").json(path)
     return path
 
 
-def export_csv(ranked: DataFrame, folder: str, now: dt.datetime | None = None) -> str:
+def export_csv(ranked: DataFrame, folder: str, now: dt.datetime | None = None, race: Sequence[str] = ("race_id",)) -> str:
     """Write the ranking under ``folder/ranking_<stamp>.csv``; returns the path."""
     path = f"{folder.rstrip('/')}/ranking_{file_stamp(now)}.csv"
-    (_in_rank_order(ranked)
+    (_in_rank_order(ranked, race)
      .write.options(**CSV_OPTIONS).mode("errorifexists").csv(path))
     return path
 
