@@ -84,6 +84,21 @@ def test_chains_of_edits_keep_their_links(table, prose):
     assert len(links) > 300 and all(got[i].class_id == got[j].class_id for i, j in links)
 
 
+def test_alike_pages_of_one_template_keep_their_links(table, prose):
+    template, rng, pages = prose(900, 160), np.random.default_rng(4), 800
+    rows = [(i, f"{template} {prose(10_000 + i, 40)}") for i in range(pages)]       # about 0.6 alike
+    pairs = [(i, pages + i) for i in range(0, pages, 8)]
+    rows += [(copy, edited(rows[i][1], rng.integers(0, 200, 2))) for i, copy in pairs]
+    rows += [(10_000 + i, prose(i, 20)) for i in range(8000)]
+    shingles = {i: {tuple(text.split()[k:k + 5]) for k in range(196)} for i, text in rows[:pages + len(pairs)]}
+    seen = Counter(s for own in shingles.values() for s in own)
+    weight = lambda some: sum(np.log2(2 / (1 + seen[s] / len(rows))) for s in some)
+    links = [(i, j) for i, j in pairs if weight(shingles[i] & shingles[j]) >= 0.805 * weight(shingles[i] | shingles[j])]
+    got = by_id(near_duplicates.near_duplicate_classes(table(rows)))
+    assert len(links) >= 90 and sum(got[i].class_id == got[j].class_id for i, j in links) >= 0.98 * len(links)
+    assert len({got[i].class_id for i in range(pages)}) == pages
+
+
 def test_near_duplicates_of_an_empty_table(table):
     assert near_duplicates.near_duplicate_classes(table([])).count() == 0
 
