@@ -18,9 +18,10 @@ from furlong.session import materialize, run_folder
 from furlong.sources.tables import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents that aren't listed; rows without a doc_id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a key of id and text, and its name: ids can be missing or repeated."""
+    key = "row" + "_" * max(map(len, docs.columns))
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,13 +39,20 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def keep_one_of_each_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each class of near-duplicates."""
-    return _without(docs, near_duplicates.near_duplicate_classes(docs).filter("doc_id <> class_id"))
+    """Keep the document with the smallest doc_id of each class of near-duplicates."""
+    keyed, key = _keyed(docs)
+    rows = keyed.select(F.col(key).alias("key"), F.col("doc_id").alias("id"))
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col(key).alias("doc_id"), "text"))
+    kept = (classes.join(rows, F.col("doc_id") == F.col("key")).groupBy("class_id")
+            .agg(F.min(F.struct(F.col("id").isNull(), "id", "key")).alias("first")).select(F.col("first.key").alias(key)))
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark table."""
-    return _without(docs, decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark")))
+    keyed, key = _keyed(docs)
+    leaks = decontamination.find_leaks(keyed.select(F.col(key).alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return keyed.join(leaks.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
