@@ -30,6 +30,8 @@ LEAST_REVISIT = 0
 # Records less than MERGE_GAP bytes apart are read together, up to MERGE_SIZE bytes.
 MERGE_GAP = 64 << 10
 MERGE_SIZE = 4 << 20
+# Compressed bytes that one reading task takes; small selections are split further, over all cores.
+TASK_BYTES, LEAST_TASK_BYTES = 128 << 20, 1 << 20
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
@@ -148,7 +150,11 @@ def read_records(selected: DataFrame) -> DataFrame:
                                                  ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
 
     ship_package(selected.sparkSession)
-    return selected.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset").mapInArrow(read, schema)
+    # The index is small, whatever the archives hold, so the number of tasks follows the bytes to read.
+    size = selected.agg(F.sum("length")).first()[0] or 1
+    tasks = max(-(-size // TASK_BYTES), min(selected.sparkSession.sparkContext.defaultParallelism, -(-size // LEAST_TASK_BYTES)))
+    return (selected.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
+            .sortWithinPartitions("file", "offset").mapInArrow(read, schema))
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
