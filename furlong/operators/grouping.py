@@ -11,8 +11,9 @@ hot groups take another route:
   the list is small by construction and is broadcast.
 * Extremes come from a grouped aggregate joined back by broadcast.
 * Row numbers come from a range-partitioned sort that splits the hot group
-  over many tasks: each task numbers its slice, and the slice offsets
-  (one row per group and task) are summed and broadcast back.
+  over many tasks: a row's place within its sorted task and the sizes of the
+  slices before it (one row per group and task, broadcast) make its number. The
+  rows are shuffled once.
 
 Jobs of several per-group steps split their rows once: ``per_group`` runs all
 steps on the ordinary groups and on the oversized ones, and unites the results.
@@ -93,26 +94,38 @@ def _united(parts: list[DataFrame | None]) -> DataFrame:
     return first.unionByName(more[0]) if more else first
 
 
+# monotonically_increasing_id() holds the task above these bits and the row's place in the task below them.
+_PLACE_BITS = 33
+
+
+def sorted_slices(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """Rows sorted by keys and order over all tasks, with their task (``_slice``) and place in it (``_place``)."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by = [*[F.col(k).asc() for k in keys], *order]
+    return (df.repartitionByRange(parts, *by).sortWithinPartitions(*by)
+            .withColumn("_place", F.monotonically_increasing_id())
+            .withColumns({"_slice": F.shiftright("_place", _PLACE_BITS),
+                          "_place": F.col("_place").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))}))
+
+
 def _hot_row_number(df: DataFrame, keys: list[str], order: list[Column],
                     out: str, out_type: str = "int") -> DataFrame:
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *[F.col(k) for k in keys], *order)
-              .withColumn("_slice", F.spark_partition_id()))
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
     # Range bounds come from a sample, so a recomputed range shuffle may cut
-    # the slices elsewhere. Writing the numbered slices once to the shared
+    # the slices elsewhere. Writing the sorted slices once to the shared
     # checkpoint folder fixes them for both uses below and for lost executors.
-    local = materialize(local)
-    sizes = local.groupBy(*keys, "_slice").agg(F.max("_local").alias("_n"))
+    rows = materialize(sorted_slices(df, keys, order))
+    sizes = rows.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_n"), F.min("_place").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(
         Window.unboundedPreceding, -1)
     # One row per (hot group, slice): bounded by hot groups x partitions.
-    offsets = sizes.select(*keys, "_slice",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    return (local.join(F.broadcast(offsets), [*keys, "_slice"])
-            .withColumn(out, (F.col("_local") + F.col("_offset")).cast(out_type))
-            .drop("_slice", "_local", "_offset"))
+    offsets = sizes.select(*[F.col(k).alias(f"_key_{k}") for k in keys], F.col("_slice").alias("_key_slice"),
+                           (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_offset"))
+    same = F.col("_slice") == F.col("_key_slice")
+    for k in keys:      # a missing key is a group too
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    return (rows.join(F.broadcast(offsets), same)
+            .withColumn(out, (F.col("_place") + F.col("_offset")).cast(out_type))
+            .drop("_slice", "_place", "_offset", "_key_slice", *[f"_key_{k}" for k in keys]))
 
 
 def with_group_stats(df: DataFrame, keys: Sequence[str], aggs: dict[str, Column],
@@ -157,10 +170,5 @@ def min_max_scale(value: str, lo: str, hi: str, constant: Column) -> Column:
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], out: str) -> DataFrame:
-    """Number all rows 1..n in ``order`` without gathering them in one task.
-
-    A range-partitioned sort spreads the rows over tasks; each task numbers
-    its slice and the slice sizes (one row per task) are summed and broadcast.
-    """
-    keyed = df.withColumn("_all", F.lit(0))
-    return _hot_row_number(keyed, ["_all"], list(order), out, "long").drop("_all")
+    """Number all rows 1..n in ``order`` with one shuffle and without gathering them in one task."""
+    return _hot_row_number(df, [], list(order), out, "long")

@@ -78,3 +78,18 @@ def test_market_ranking_same_with_hot_route(spark):
     finally:
         spark.conf.unset(G.HOT_ROWS_CONF)
     assert sorted(normal.collect()) == sorted(hot.collect())
+
+
+def test_numbering_shuffles_the_rows_once(spark):
+    df = spark.createDataFrame(_rows(), "g long, id long, v double")
+    for keys in ([], ["g"]):
+        slices = G.sorted_slices(df, keys, [F.col("v").asc(), F.col("id").asc()])
+        plan = slices._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Window" not in plan, plan
+
+
+def test_oversized_group_without_a_key(spark):
+    rows = spark.createDataFrame([(None if i % 3 else i % 2, i) for i in range(300)], "g int, id long")
+    got = G.with_row_number(rows, ["g"], [F.col("id").desc()], "rn", G.HotGroups(["g"], [(None,)], only=True))
+    want = rows.withColumn("rn", F.row_number().over(Window.partitionBy("g").orderBy(F.col("id").desc())))
+    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
