@@ -38,6 +38,14 @@ def has_data(spark: SparkSession, path: str) -> bool:
     return any(fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, name)) for name in ("*=*", "part-*"))
 
 
+def partitions(spark: SparkSession, path: str, column: str) -> set[str]:
+    """The values of a partition column that have a folder under ``path`` (none if nothing was written yet)."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, f"{column}=*"))
+    return {f.getPath().getName().partition("=")[2] for f in found or []}
+
+
 def read_batches(spark: SparkSession, batches_path: str) -> DataFrame | None:
     """Appended batches, or None before the first append. Unreadable data raises."""
     if not has_data(spark, batches_path):

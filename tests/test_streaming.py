@@ -129,3 +129,28 @@ def test_leftovers_of_a_crashed_first_append_are_no_history(spark):
     folder = tempfile.mkdtemp(prefix="history-")
     os.makedirs(f"{folder}/_temporary/0")
     assert H.read_batches(spark, folder) is None
+
+
+def test_late_copies_are_dropped_without_stream_state(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    feed, ckpt, seen = f"{root}/feed", f"{root}/checkpoint", []
+    first = _cards(range(1, 4), dt.datetime(2025, 3, 1))
+    undated = [(9, 900, "H9", "1", "2", None, None, None, None, None)]      # made up: no arrival time
+    later = [_cards([40 + n], dt.datetime(2025, 4, 1)) + first[:2] + undated for n in range(3)]
+    for n, rows in enumerate([first, *later, first]):
+        _write_feed(spark, feed, f"part{n}", rows)
+        query = FD.run_batches(FD.file_stream(spark, feed, SCHEMA), lambda df, epoch: seen.append((epoch, sorted(r.runner_id for r in df.collect()))),
+                               ckpt, copies=FD.CARD_COPIES)
+        assert all(not p["stateOperators"] for p in query.recentProgress)
+    ids = [runner for _, runners in seen for runner in runners]
+    assert len(seen) == 4 and sorted(ids) == sorted({r[1] for rows in [first, *later] for r in rows})
+    assert not os.path.exists(f"{ckpt}/state")
+
+
+def test_replayed_batch_keeps_its_rows(spark):
+    log = tempfile.mkdtemp(prefix="stream-test-") + "/arrivals"
+    rows = spark.createDataFrame(_cards(range(1, 4), dt.datetime(2025, 3, 1)), SCHEMA)
+    first = FD.first_arrivals(rows.filter("race_id < 3"), log, 0, *FD.CARD_COPIES).count()
+    for _ in range(2):
+        assert FD.first_arrivals(rows.union(rows), log, 1, *FD.CARD_COPIES).count() == rows.count() - first > 0
+    assert FD.first_arrivals(rows, log, 2, *FD.CARD_COPIES).isEmpty()
