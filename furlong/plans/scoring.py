@@ -4,7 +4,8 @@
 
 1. The cards' distinct rows are appended to the history as a batch
    (written once; a replay of the batch adds nothing).
-2. Forest, boosted trees and network are retrained on all history (labels
+2. The batch is prepared for training and stored; earlier batches already are.
+   Forest, boosted trees and network are retrained on all history (labels
    from results, or seeded pseudo-labels when the history has none). The
    network continues from the newest model set saved *before* this batch.
    The model set is saved as version ``batch_id`` and one training-log row
@@ -16,7 +17,7 @@
 4. ``score_final = (1 - w) * market + w * (0.5 * ml + 0.5 * dl)`` and runners
    are ranked within their race, ties by runner order.
 
-State lives under one folder: appended history batches, model versions,
+State lives under one folder: appended and prepared history batches, model versions,
 the training log and the ranked output (partitioned by batch).
 """
 
@@ -44,6 +45,7 @@ from furlong.sources import card_files as CF
 from furlong.sources import exports as X
 from furlong.sources import history as H
 from furlong.sources import pages as PG
+from furlong.sources import prepared as PR
 from furlong.sources import uploads as U
 from furlong.sources.tables import read_table
 
@@ -62,6 +64,10 @@ class ScoringState:
     def batches(self) -> str:
         return f"{self.root}/history_batches"
 
+    @property
+    def prepared(self) -> str:
+        return f"{self.root}/history_prepared"
+
     @property
     def models(self) -> str:
         return f"{self.root}/models"
@@ -87,7 +93,7 @@ class TrainedModels:
         default_factory=lambda: dict.fromkeys(("forest", "boosted", "network"), ("skipped", None)))
 
 
-TRAINING_COLUMNS = ["batch_id", "runner_id", "race_id", "source_ts", "odds", "draw", "weight", "form", "age_sex", "placement", "rank"]
+TRAINING_SET = [*HISTORY_ROW_KEY, "race_id", "source_ts", "features", "label"]
 
 
 def training_rows(history: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
@@ -96,11 +102,11 @@ def training_rows(history: DataFrame, fallback: DataFrame | None = None) -> Data
     ``fallback`` are stamped cards (see ``sources.history``) to learn from if the history has too few results.
     """
     def prepared(cards: DataFrame) -> DataFrame:
-        return C.prepare_runners(cards.select(*[c for c in TRAINING_COLUMNS if c in cards.columns]), HISTORY_ROW_KEY)
+        return C.prepare_runners(cards.select(*[c for c in PR.RAW_COLUMNS if c in cards.columns]), HISTORY_ROW_KEY)
 
     train = L.training_set(prepared(history), HISTORY_ROW_KEY, results=L.has_results(history),
                            fallback=None if fallback is None else prepared(fallback))
-    return train.select("batch_id", "runner_id", "race_id", "source_ts", "features", "label")
+    return train.select(*TRAINING_SET)
 
 
 def scaling_of(train: DataFrame) -> list[tuple[float, float]]:
@@ -109,15 +115,18 @@ def scaling_of(train: DataFrame) -> list[tuple[float, float]]:
 
 
 def fit_network_on(train: DataFrame, init: NN.NetworkModel | None, epochs: int,
-                   batch_size: int) -> NN.NetworkModel:
+                   batch_size: int, scaling: list[tuple[float, float]] | None = None) -> NN.NetworkModel:
     split = L.validation_split(train, TRAINING_ORDER)
-    return NN.fit_network(split, scaling_of(train), HISTORY_ROW_KEY, init, epochs, batch_size)
+    return NN.fit_network(split, scaling or scaling_of(train), HISTORY_ROW_KEY, init, epochs, batch_size)
 
 
 def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_network: bool = True,
-               epochs: int = NN.DEFAULT_EPOCHS, batch_size: int = NN.DEFAULT_BATCH, trees: bool = True) -> TrainedModels:
+               epochs: int = NN.DEFAULT_EPOCHS, batch_size: int = NN.DEFAULT_BATCH, trees: bool = True,
+               scaling: list[tuple[float, float]] | None = None) -> TrainedModels:
     """Fit all models (or the network alone) on the training rows; below four rows they are skipped.
 
+    ``scaling`` is the rows' ``scaling_of``, if it is known already.
+
     A model whose training raises an error, or a network that predicts anything but finite
     numbers on its training rows, is left out and reported as failed; the others stay.
     """
@@ -126,7 +135,7 @@ def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_net
         return out
     fits = {"forest": (TR.fit_forest, train), "boosted": (TR.fit_boosted, train)} if trees else {}
     if enable_network:
-        fits["network"] = (fit_network_on, train, init, epochs, batch_size)
+        fits["network"] = (fit_network_on, train, init, epochs, batch_size, scaling)
     # The fits are independent Spark jobs; submitted together, the
     # boosted trees' many small stages leave room for the other two.
     with ThreadPoolExecutor(max_workers=3) as pool:
@@ -149,11 +158,13 @@ def fit_models(train: DataFrame, init: NN.NetworkModel | None = None, enable_net
     return out
 
 
-def train_models(spark: SparkSession, history: DataFrame, state: ScoringState, batch_id: int,
+def train_models(spark: SparkSession, history: DataFrame | PR.PreparedHistory, state: ScoringState, batch_id: int,
                  enable_network: bool = True, epochs: int = NN.DEFAULT_EPOCHS,
                  batch_size: int = NN.DEFAULT_BATCH, fallback: DataFrame | None = None) -> TrainedModels:
     """Retrain all models on the history and save them as version ``batch_id``.
 
+    The history is a table of raw cards, or already prepared.
+
     With a history too short to learn from, the network learns from the stamped cards in ``fallback``, if
     given, and the trees are skipped.
     """
@@ -161,10 +172,12 @@ def train_models(spark: SparkSession, history: DataFrame, state: ScoringState, b
     if enable_network:
         previous = S.latest_version(spark, state.models, before=batch_id, needs=("network", "scaler"))
         init = S.load_network(spark, S.version_path(state.models, previous)) if previous is not None else None
-    train, trees = training_rows(history), True
+    prepared = isinstance(history, PR.PreparedHistory)
+    train = history.training_set().select(*TRAINING_SET) if prepared else training_rows(history)
+    scaling, trees = history.scaling() if prepared and enable_network else None, True
     if fallback is not None and train.isEmpty():
-        train, trees = training_rows(history, fallback), False
-    out = fit_models(train, init, enable_network, epochs, batch_size, trees)
+        train, scaling, trees = training_rows(fallback.limit(0), fallback), None, False
+    out = fit_models(train, init, enable_network, epochs, batch_size, trees, scaling)
     if out.n_rows >= L.MIN_TRAINING_ROWS:
         out.version_path = S.save_model_set(spark, state.models, batch_id, out.network, out.forest, out.boosted,
                                             out.n_rows)
@@ -239,7 +252,8 @@ def score_cards(spark: SparkSession, cards: DataFrame, base_history: DataFrame |
     H.append_batch(spark, distinct, history, state.batches, batch_id, ts or H.ingest_time())
     history = H.read_history(spark, base_history, state.batches)
     if retrain:
-        models = train_models(spark, history, state, batch_id, enable_network, epochs, batch_size)
+        prepared = PR.prepared_history(spark, base_history, state.batches, state.prepared)
+        models = train_models(spark, prepared, state, batch_id, enable_network, epochs, batch_size)
     else:
         models = saved_models(spark, state, batch_id, enable_network)
     # The batch as written, so the cards aren't read and de-duplicated again.
@@ -309,7 +323,7 @@ def score_sourced_cards(spark: SparkSession, cards: DataFrame, source: str, orde
         return (empty.withColumns({c: F.lit(None).cast("double") for c in SCORED_COLUMNS[:-1]})
                 .withColumn("race_rank", F.lit(None).cast("int")))
     last = H.append_per_source(spark, cards, source, base, state.batches, H.ingest_time())
-    models = train_models(spark, H.read_history(spark, base, state.batches), state, last)
+    models = train_models(spark, PR.prepared_history(spark, base, state.batches, state.prepared), state, last)
     runners = C.valid(C.with_features(cards))
     return write_ranked(spark, score_runners(runners, models, race or [source, "race_id"], [order]), state.ranked, last)
 
