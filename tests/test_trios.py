@@ -109,3 +109,22 @@ def test_top_trio_members_are_candidates(spark, tables):
             assert (r.race_id, name) in cands
     pool = trios.trio_pool(spark, tables).count()
     assert 0 < len(cands) <= pool
+
+
+def test_bulk_pool_is_thinned_out_in_slices(spark, monkeypatch):
+    rnd = random.Random(8)
+    # Made-up pools: one of 3,000 names with many equal scores, and small ones.
+    rows = [(race, f"H{i}", i + 1, 1 / (rnd.choice([2, 3, 3, 5, 8, 13, 40]) + rnd.choice([0, 0, 1e-9, 0.1])))
+            for race, size in [(1, 3000), (2, 12), (3, 1)] for i in range(size)]
+    pool = spark.createDataFrame(rows, "race_id long, name string, pool_pos int, name_score double")
+    want = sorted(TR.trio_candidates(pool, 5, hot=G.HotGroups(["race_id"], [])).collect())
+    passes, whole = [], TR._undominated
+    monkeypatch.setattr(TR, "_undominated", lambda part, n, keys: passes.append((keys, part.groupBy(*keys).count().agg(F.max("count")).first()[0]))
+                        or whole(part, n, keys))
+    spark.conf.set(G.HOT_ROWS_CONF, "1000")
+    try:
+        got = sorted(TR.trio_candidates(pool, 5).collect())
+    finally:
+        spark.conf.unset(G.HOT_ROWS_CONF)
+    assert got == want
+    assert passes[0] == (["race_id", "_slice"], 100) and passes[1][1] < 1000
