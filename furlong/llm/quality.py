@@ -14,14 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.sampling import labelled_sample
 from furlong.llm.text import NON_SPACE, Words, add_vectors, blocks, documents, mix, vector_batch
 from furlong.session import ship_package
 from furlong.sources.tables import read_table
 
 BUCKETS = 1 << 16
-# Trusted documents are a repeatable sample of at most this many good ones.
-TRUSTED_DOCUMENTS = 20_000
 # The threshold lies this far below the score that 99% of the trusted documents
 # reach: a text is turned away if its n-grams are clearly less likely than theirs.
 MARGIN = 0.2
@@ -102,11 +99,10 @@ class QualityModel:
         return np.bincount(docs, self.ratios[buckets], len(texts)) / np.maximum(np.bincount(docs, minlength=len(texts)), 1)
 
 
-def fit_quality_model(docs: DataFrame, labels: DataFrame, trusted_documents: int = TRUSTED_DOCUMENTS,
-                      margin: float = MARGIN) -> QualityModel:
+def fit_quality_model(docs: DataFrame, labels: DataFrame, margin: float = MARGIN) -> QualityModel:
     """Count n-grams of all documents and of those labelled as good quality, then set the threshold.
 
-    Half of the good documents are counted. The other half sets the threshold, as texts that the counts haven't seen.
+    Every good document takes part: half of them are counted, the other half sets the threshold, as texts that the counts haven't seen.
     Without any trusted document all ratios are those of a flat target and nothing is below the threshold.
     """
     def count(batches):
@@ -119,10 +115,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, trusted_documents: int
         yield vector_batch(total)
 
     ship_package(docs.sparkSession)
-    trusted = labelled_sample(labels.filter("quality = 1"), "quality", trusted_documents)
-    # The sample's size is bounded, so its ids can be broadcast.
+    trusted = labels.filter("quality = 1 and doc_id is not null").select("doc_id", F.col("quality").alias("label")).distinct()
     counted = F.xxhash64("doc_id", F.lit(2)) % 2 == 0
-    total = add_vectors(docs.select("doc_id", "text").join(F.broadcast(trusted.filter(counted)), "doc_id", "left").select("text", "label").mapInArrow(count, "v binary"))
+    total = add_vectors(docs.select("doc_id", "text").join(trusted.filter(counted), "doc_id", "left").select("text", "label").mapInArrow(count, "v binary"))
     if not len(total):
         total = np.zeros(2 * BUCKETS, dtype=np.int64)
     model = QualityModel(total[:BUCKETS], total[BUCKETS:])
@@ -131,8 +126,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, trusted_documents: int
         for _, texts in blocks(batches, "text"):
             yield pa.RecordBatch.from_arrays([pa.array(model.score(texts))], ["score"])
 
-    scores = docs.select("doc_id", "text").join(F.broadcast(trusted.filter(~counted)), "doc_id").select("text").mapInArrow(score, "score double")
-    lowest = scores.agg(F.percentile("score", 0.01)).first()[0]
+    scores = docs.select("doc_id", "text").join(trusted.filter(~counted), "doc_id").select("text").mapInArrow(score, "score double")
+    lowest = scores.agg(F.percentile_approx("score", 0.01, 100_000)).first()[0]
     if lowest is not None:
         model.threshold = lowest - margin
     return model

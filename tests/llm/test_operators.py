@@ -280,3 +280,12 @@ def test_samples_are_bounded_and_repeatable(spark):
     sizes = {r.label: r["count"] for r in first.groupBy("label").count().collect()}
     assert sizes["rare"] == 200 and 400 < sizes["common"] < 600
     assert first.exceptAll(sampling.labelled_sample(labels, "label", 500)).count() == 0
+
+
+def test_every_good_document_counts(spark):
+    n = 30_000
+    docs = spark.range(n).selectExpr("id AS doc_id", "'word' AS text")
+    model = quality.fit_quality_model(docs, docs.selectExpr("doc_id", "1 AS quality"))
+    counted = docs.filter("xxhash64(doc_id, 2) % 2 = 0").count()
+    share = lambda count: (count + 1) / (count + quality.BUCKETS)
+    assert np.isclose(model.ratios.min(), np.log(share(counted) / share(n)), atol=1e-5)
