@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furlong.llm.text import NON_SPACE, Words, add_vectors, blocks, documents, mix, vector_batch
+from furlong.llm.text import NON_SPACE, HashBitmap, Words, add_vectors, blocks, documents, mix, vector_batch
 from furlong.session import ship_package
 from furlong.sources.tables import read_table
 
@@ -99,6 +99,19 @@ class QualityModel:
         return np.bincount(docs, self.ratios[buckets], len(texts)) / np.maximum(np.bincount(docs, minlength=len(texts)), 1)
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """(doc_id, text) of all documents with one of the ids, and of few others."""
+    digest = F.xxhash64(F.col("doc_id").cast("string")).alias("digest")
+    known = HashBitmap(ids.select(digest), "digest", ids.count())
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(known.has(batch.column("digest").to_numpy().view(np.uint64)))).select(["doc_id", "text"])
+
+    rows = docs.select("doc_id", "text")
+    return rows.select("doc_id", "text", digest).mapInArrow(keep, rows.schema)
+
+
 def fit_quality_model(docs: DataFrame, labels: DataFrame, margin: float = MARGIN) -> QualityModel:
     """Count n-grams of all documents and of those labelled as good quality, then set the threshold.
 
@@ -106,27 +119,26 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, margin: float = MARGIN
     Without any trusted document all ratios are those of a flat target and nothing is below the threshold.
     """
     def count(batches):
-        total = np.zeros(2 * BUCKETS, dtype=np.int64)
-        for part, texts in blocks(batches, "text"):
-            owner, buckets = _buckets(texts)
-            trusted = np.array(part.column("label").is_valid())
-            total += np.bincount(buckets + BUCKETS, minlength=2 * BUCKETS)
-            total += np.bincount(buckets[trusted[owner]], minlength=2 * BUCKETS)
+        total = np.zeros(BUCKETS, dtype=np.int64)
+        for _, texts in blocks(batches, "text"):
+            total += np.bincount(_buckets(texts)[1], minlength=BUCKETS)
         yield vector_batch(total)
 
     ship_package(docs.sparkSession)
-    trusted = labels.filter("quality = 1 and doc_id is not null").select("doc_id", F.col("quality").alias("label")).distinct()
+    trusted = labels.filter("quality = 1 and doc_id is not null").select("doc_id").distinct()
     counted = F.xxhash64("doc_id", F.lit(2)) % 2 == 0
-    total = add_vectors(docs.select("doc_id", "text").join(trusted.filter(counted), "doc_id", "left").select("text", "label").mapInArrow(count, "v binary"))
-    if not len(total):
-        total = np.zeros(2 * BUCKETS, dtype=np.int64)
-    model = QualityModel(total[:BUCKETS], total[BUCKETS:])
+    # Texts are larger than anything else here, so only those of trusted documents are shuffled, whatever the number of labels.
+    known, others = trusted.filter(counted), trusted.filter(~counted)
+    good = _likely(docs, known).join(known.hint("merge"), "doc_id")
+    totals = [add_vectors(texts.select("text").mapInArrow(count, "v binary")) for texts in (good, docs)]
+    model = QualityModel(*[total if len(total) else np.zeros(BUCKETS, dtype=np.int64) for total in totals])
 
     def score(batches):
-        for _, texts in blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([pa.array(model.score(texts))], ["score"])
+        for part, texts in blocks(batches, "text"):
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.score(texts))], ["doc_id", "score"])
 
-    scores = docs.select("doc_id", "text").join(trusted.filter(~counted), "doc_id").select("text").mapInArrow(score, "score double")
+    likely = _likely(docs, others)
+    scores = likely.mapInArrow(score, f"doc_id {likely.schema['doc_id'].dataType.simpleString()}, score double").join(others.hint("merge"), "doc_id")
     lowest = scores.agg(F.percentile_approx("score", 0.01, 100_000)).first()[0]
     if lowest is not None:
         model.threshold = lowest - margin

@@ -289,3 +289,12 @@ def test_every_good_document_counts(spark):
     counted = docs.filter("xxhash64(doc_id, 2) % 2 = 0").count()
     share = lambda count: (count + 1) / (count + quality.BUCKETS)
     assert np.isclose(model.ratios.min(), np.log(share(counted) / share(n)), atol=1e-5)
+
+
+def test_quality_shuffles_few_texts_but_those_of_good_documents(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('made-up text ', id) AS text").union(
+        spark.createDataFrame([(None, "a text without an id")], "doc_id long, text string"))
+    good = spark.range(0, 5000, 50).selectExpr("cast(id AS int) AS doc_id")
+    rows = quality._likely(docs, good).collect()
+    assert {i for i in range(0, 5000, 50)} <= {r.doc_id for r in rows} and len(rows) < 200
+    assert all(r.text == f"made-up text {r.doc_id}" for r in rows if r.doc_id is not None)
