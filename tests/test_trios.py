@@ -128,3 +128,12 @@ def test_bulk_pool_is_thinned_out_in_slices(spark, monkeypatch):
         spark.conf.unset(G.HOT_ROWS_CONF)
     assert got == want
     assert passes[0] == (["race_id", "_slice"], 100) and passes[1][1] < 1000
+
+
+def test_only_leading_triples_become_rows(spark):
+    """A pool of 37 names has 7,770 triples; those far from the best n are never rows that a task would have to sort."""
+    pool = spark.createDataFrame([(1, i, f"H{i}", 1 / (1.3 ** i + 0.1)) for i in range(37)],
+                                 "race_id long, pool_pos int, name string, name_score double")
+    leading = TR._leading_triples(pool, 35, ["race_id"])
+    assert leading.count() == 35 and TR._triples(pool, ["race_id"]).count() == 7770
+    assert {r.trio_score for r in leading.collect()} == {r.trio_score for r in TR.top_trios(pool).collect()}
