@@ -19,9 +19,9 @@ agree in a sample with the probability of their weighted Jaccard similarity.
    two pages of one template that also share their own wording, or a chain of
    edits. What such texts share beyond their family is rare. So a second set of
    samples prefers rare shingles, and texts of different classes that agree in
-   one of these are compared as well. Few texts hold the same rare shingle; where
-   more than ``WINDOW`` do, they are sorted by their other samples, and each
-   meets the ``WINDOW`` before it.
+   one of these are compared as well. They are first sorted by their other samples, and
+   each meets up to ``WINDOW`` texts before it, which joins most of what belongs together.
+   Then every text meets all others with the same rare shingle that are still of another class.
 """
 
 from __future__ import annotations
@@ -42,8 +42,10 @@ SAMPLES = 16
 # similarity 0.8 do so with a probability of 2 in 10,000.
 MIN_AGREEING = 7
 CELLS = 1 << 18
-# Texts before it that a text is compared with, among those that share a rare shingle.
+# Texts before it that a text meets first, among those that share a rare shingle.
 WINDOW = 50
+# The meetings of more texts with one rare shingle are dealt out to several tasks.
+MEETINGS_PER_TASK = 5_000_000
 # The ids of the texts in up to this many pairs are broadcast (two numbers a pair).
 BROADCAST_PAIRS = 250_000
 
@@ -221,6 +223,31 @@ def _relatives(near: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
 
 
+def _unmet(near: DataFrame, classes: DataFrame, compared: DataFrame) -> DataFrame:
+    """All pairs (u, v) as in ``_relatives`` that aren't among those compared, however many texts share a rare shingle.
+
+    One of both texts is outside of the largest class with that shingle, so a family that is one class costs nothing.
+    """
+    texts = (near.join(classes, F.col("text_id") == F.col("node"), "left")
+             .select("text_id", F.coalesce("component", "text_id").alias("class_id"), "sketch", F.posexplode("rare").alias("sample", "rare")))
+    shingle = ["sample", "rare"]
+    n = F.sum("n")
+    groups = (texts.groupBy(*shingle, "class_id").agg(F.count("*").alias("n"))
+              .groupBy(*shingle).agg(F.max_by("class_id", F.struct("n", "class_id")).alias("largest"),
+                                     F.ceil((n - F.max("n")) * n / F.lit(MEETINGS_PER_TASK)).cast("int").alias("parts"))
+              .filter("parts > 0"))
+    texts = texts.join(groups, shingle)
+    part = F.pmod(F.xxhash64("text_id"), "parts").cast("int").alias("part")
+    left = texts.filter("class_id <> largest").select(*shingle, part, *[F.col(c).alias(f"{c}_u") for c in ("text_id", "class_id", "sketch")])
+    right = texts.select(*shingle, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "largest", "text_id", "class_id", "sketch")
+    agreeing = sum((F.col("sketch_u")[i] == F.col("sketch")[i]).cast("int") for i in range(SAMPLES))
+    once = (F.col("class_id") == F.col("largest")) | (F.col("text_id") < F.col("text_id_u"))
+    return (left.join(right, [*shingle, "part"])
+            .filter((F.col("class_id") != F.col("class_id_u")) & once & (agreeing >= MIN_AGREEING))
+            .select(F.greatest("text_id_u", "text_id").alias("u"), F.least("text_id_u", "text_id").alias("v")).distinct()
+            .join(compared, ["u", "v"], "left_anti"))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: float) -> DataFrame:
     """The pairs whose weighted Jaccard similarity over whole texts reaches the threshold."""
     def compare(batches):
@@ -247,6 +274,11 @@ def _similar(pairs: DataFrame, texts: DataFrame, idf: np.ndarray, threshold: flo
             .select("u", "v", "text_u", "text_v").mapInArrow(compare, "u long, v long"))
 
 
+def _joined(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """The classes after more links between their texts."""
+    return connected_components(links.unionByName(classes.select(F.col("node").alias("u"), F.col("component").alias("v"))))
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """(doc_id, text_id, class_id) of each document.
 
@@ -271,8 +303,11 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     sketch = F.transform("samples", lambda x: F.shiftright(F.shiftleft(x, 24), 24).cast("byte")).alias("sketch")
     near = materialize(unique.select("text_id", "rare", sketch)
                        .join(met.filter("n > 2").select("text_id").distinct(), "text_id"))
-    links = _similar(materialize(_relatives(near, classes)), texts, idf, threshold)
-    classes = connected_components(links.unionByName(classes.select(F.col("node").alias("u"), F.col("component").alias("v"))))
+    compared = materialize(_relatives(near, classes))
+    classes = _joined(classes, _similar(compared, texts, idf, threshold))
+    unmet = materialize(_unmet(near, classes, compared))
+    if not unmet.isEmpty():
+        classes = _joined(classes, _similar(unmet, texts, idf, threshold))
     return (signed.select("doc_id", "d1", "d2").join(unique.select("d1", "d2", "text_id"), ["d1", "d2"], "left")
             .join(classes, F.col("text_id") == F.col("node"), "left")
             .groupBy("doc_id").agg(F.min(F.coalesce("text_id", "doc_id")).alias("text_id"),

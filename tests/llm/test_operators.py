@@ -187,6 +187,21 @@ def test_quality_statistics_and_verdict(spark, table, prose, odd_rows):
     assert got[1].base_failed and got[6].word_chars == 1
 
 
+def test_all_texts_with_a_rare_shingle_meet(spark):
+    """Two texts of 400 are alike in half of their samples, but far from each other in the sorted order."""
+    rng = np.random.default_rng(1)
+    sketches = rng.integers(-128, 128, (400, 16))
+    sketches[0, 0], sketches[1, 0], sketches[1, 8:] = -128, 127, sketches[0, 8:]
+    rows = [(i, [7, *rng.integers(10**6, 10**9, 15).tolist()], sketch.tolist()) for i, sketch in enumerate(sketches)]
+    near = spark.createDataFrame(rows, "text_id long, rare array<int>, sketch array<tinyint>")
+    alone = spark.createDataFrame([], "node long, component long")
+    first = near_duplicates._relatives(near, alone)
+    assert (1, 0) not in set(map(tuple, first.collect()))
+    assert (1, 0) in set(map(tuple, near_duplicates._unmet(near, alone, first).collect()))
+    one_class = spark.createDataFrame([(i, 0) for i in range(400)], "node long, component long")
+    assert near_duplicates._unmet(near, one_class, first).isEmpty()
+
+
 def test_toxicity_on_held_out_rows(spark, table, prose, odd_rows):
     rows = [(i, prose(i, 40) + (" grumblewump" + prose(i, 1) if i % 3 == 0 else "")) for i in range(100, 500)]      # a made-up insult and its forms
     docs = table(rows + odd_rows)
