@@ -32,10 +32,11 @@ def card_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows loaded, valid runners and odds defaults of every history card."""
     raw = read_table(spark, tables_dir, "card_history").select(
         "race_id", "batch_id", "runner_id", "odds")
-    if not find_hot_groups(raw, HISTORY_CARD):
+    by_card = not find_hot_groups(raw, HISTORY_CARD)
+    if by_card:
         # No oversized card: one shuffle by card serves both steps.
         raw = raw.repartition(*HISTORY_CARD)
-    rows = C.with_odds(C.distinct_rows(raw, HISTORY_ROW_KEY))
+    rows = C.with_odds(C.distinct_rows(raw, HISTORY_ROW_KEY, dealt=by_card))
     is_valid = F.col("odds_numeric") > 0
     return (rows.groupBy(*HISTORY_CARD).agg(
         F.count(F.lit(1)).alias("n_rows"),
